@@ -13,15 +13,21 @@ single task.  Both functions here number rows with a constant number of small si
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.session import checkpoint_root
 
+# The per-task numbering runs in Python workers; ship this module's code with the task so
+# executors need no separate installation of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _BROADCAST_LIMIT_ROWS = 200_000
 
 

@@ -17,7 +17,11 @@ from pyspark.sql import types as T
 
 from millrace.operators.ids import with_positions
 
-_EDIT_ORDER = F.struct(F.col("edited_at"), F.col("edit_id"))
+
+
+def _edit_order():
+    return F.struct(F.col("edited_at"), F.col("edit_id"))
+
 _EDIT_ORDER_TYPE = T.StructType([T.StructField("edited_at", T.TimestampType()), T.StructField("edit_id", T.LongType())])
 
 
@@ -34,7 +38,7 @@ def new_accounts(snapshot: DataFrame, inserts: DataFrame) -> DataFrame:
         "name",
         "email",
         F.col("edited_at").alias("created_at"),
-        _EDIT_ORDER.alias("_ckey"),
+        _edit_order().alias("_ckey"),
     )
 
 
@@ -48,7 +52,7 @@ def latest_updates(edits: DataFrame) -> DataFrame:
     """Per target id, the (name, email) of the update that comes last in edit order."""
     updates = edits.where((F.col("action") == "update") & F.col("user_id").isNotNull())
     return updates.groupBy(F.col("user_id").alias("id")).agg(
-        F.max_by(F.struct("name", "email"), _EDIT_ORDER).alias("_new")
+        F.max_by(F.struct("name", "email"), _edit_order()).alias("_new")
     )
 
 
@@ -91,7 +95,7 @@ def apply_edit_log(snapshot: DataFrame, edits: DataFrame) -> DataFrame:
     accounts = base.unionByName(created)
     targeted = (
         edits.where(F.col("action").isin("update", "delete") & F.col("user_id").isNotNull())
-        .select(F.col("user_id").alias("id"), "action", "name", "email", _EDIT_ORDER.alias("_ekey"))
+        .select(F.col("user_id").alias("id"), "action", "name", "email", _edit_order().alias("_ekey"))
     )
     alive = targeted.join(accounts.select("id", "_ckey"), "id").where(
         F.col("_ckey").isNull() | (F.col("_ekey") > F.col("_ckey"))

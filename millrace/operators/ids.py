@@ -114,8 +114,9 @@ def with_positions(
     orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *groups, *orders).sortWithinPartitions(*groups, *orders)
+    # Edge rows leave the data columns empty, so every column must admit NULL here.
     out_schema = T.StructType(
-        list(df.schema.fields)
+        [T.StructField(f.name, f.dataType, True) for f in df.schema.fields]
         + [
             T.StructField("_pid", T.IntegerType()),
             T.StructField("_local", T.LongType()),

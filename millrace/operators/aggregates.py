@@ -62,11 +62,16 @@ def approx_quantiles(
     return agg.select(key, count_col, *[F.col("_q")[i].alias(name) for i, name in enumerate(quantiles)])
 
 
-def approx_distinct(df: DataFrame, key: str, value: Column, rows_col: str, distinct_col: str, rsd: float = 0.005) -> DataFrame:
-    """Per ``key``: exact row count and a HyperLogLog++ estimate of distinct non-NULL values."""
+def approx_distinct(df: DataFrame, key: str, value: Column, rows_col: str, distinct_col: str, lg_config_k: int = 16) -> DataFrame:
+    """Per ``key``: exact row count and an HLL sketch estimate of distinct non-NULL values.
+
+    Each task builds one mergeable sketch per key (2^lg_config_k buckets, about 0.4% standard
+    error at 16, exact for small counts); only the sketches are shuffled.  A key with no
+    non-NULL value gives 0.
+    """
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias(rows_col),
-        F.approx_count_distinct(value, rsd).cast("bigint").alias(distinct_col),
+        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k)).cast("bigint").alias(distinct_col),
     )
 
 

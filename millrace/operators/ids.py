@@ -97,6 +97,25 @@ def _local_ranks(columns: list[str], group_cols: list[str]):
     return run
 
 
+_LOW_33_BITS = (1 << 33) - 1
+
+
+def _global_positions(df: DataFrame, ranged: DataFrame, col: str, start: int) -> DataFrame:
+    """Positions over the whole frame: task offsets from a side table with a row per task.
+
+    ``monotonically_increasing_id`` holds the task number in its upper bits and the row's
+    position inside the task in its lower 33 bits.
+    """
+    marked = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    marked = marked.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_33_BITS)))
+    sizes = marked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
+    joined = marked.join(F.broadcast(bases), "_pid")
+    pos = (F.col("_base") + F.col("_local") + F.lit(start)).cast("bigint").alias(col)
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], pos)
+
+
 def with_positions(
     df: DataFrame,
     order_cols: Sequence[str | Column],
@@ -114,6 +133,8 @@ def with_positions(
     orders = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *groups, *orders).sortWithinPartitions(*groups, *orders)
+    if not group_cols:
+        return _global_positions(df, ranged, col, start)
     # Edge rows leave the data columns empty, so every column must admit NULL here.
     out_schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in df.schema.fields]

@@ -4,12 +4,14 @@ partitioned copies."""
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.casts import decimal_number
 from millrace.functions.randomness import uniform_second
+from millrace.operators.filters import preview
 from millrace.operators.ids import with_file_order_id
 from millrace.operators.partitioning import range_bucket
 from millrace.session import run_database, run_dir
@@ -17,6 +19,8 @@ from millrace.sinks.files import read_csv, write_csv
 from millrace.sinks.tables import create_namespace, load_append, partitioned_copy
 from millrace.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 CREATED_FROM = _dt.datetime(2023, 1, 1, 0, 0, 0)
 CREATED_TO = _dt.datetime(2025, 1, 1, 0, 0, 0)
 
@@ -70,7 +74,7 @@ def enrich_day_partition(spark: SparkSession, tables_dir: str, seed: int = 42) -
     enriched = enrich(read_table(spark, tables_dir, "series_obs"), seed)
     load_append(enriched, f"{db}.series_enriched", f"{out}/db/series_enriched")
     loaded = spark.table(f"{db}.series_enriched")
-    loaded.limit(10).show(truncate=False)
+    log.info("series_enriched preview:\n%s", "\n".join(str(r) for r in preview(loaded, 10)))
     partitioned_copy(
         loaded.where(F.col("Created_Date").isNotNull()),
         f"{db}.series_by_day",

@@ -28,6 +28,15 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwr
     (df.write.mode(mode).options(**CSV_DIALECT).option("header", str(header).lower()).csv(path))
 
 
+def append_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    """Add ``df`` as new part files to the CSV folder at ``path``.
+
+    Each load writes its own parts with a header; readers with ``header=True`` drop the header
+    of every part, so the folder reads as one table with a single header row.
+    """
+    write_csv(df, path, header=header, mode="append")
+
+
 def write_csv_unless_empty(df: DataFrame, path: str, header: bool = True) -> bool:
     """Replace the CSV at ``path`` with ``df``; write nothing and return False when it has no rows."""
     if df.isEmpty():

@@ -37,6 +37,15 @@ def load_append(df: DataFrame, table: str, path: str | None = None) -> None:
     writer.saveAsTable(table)
 
 
+def load_overwrite(df: DataFrame, table: str, path: str | None = None) -> None:
+    """Replace the rows of ``table`` with ``df`` (``df`` must not read ``table`` itself; use
+    ``replace_table`` for that)."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+
+
 def create_text_table(spark: SparkSession, table: str, columns: list[str], path: str) -> None:
     """Create ``table`` with every column typed as text, when it does not exist yet."""
     cols = ", ".join(f"`{c}` STRING" for c in columns)

@@ -200,3 +200,46 @@ def test_failed_replacement_keeps_the_old_table(spark):
     smaller = spark.table("test_replace.t").where("id < 3").select("id")
     assert replace_table(spark, "test_replace.t", smaller, f"{out}/v3") == 3
     assert spark.table("test_replace.t").columns == ["id"]
+
+
+def test_strict_filter_raises_on_bad_text(spark):
+    from millrace.operators.filters import at_least
+
+    good = spark.createDataFrame([("20",), ("19",), ("21",)], "age string")
+    assert sorted(r[0] for r in at_least(good, "age", 20).collect()) == ["20", "21"]
+    bad = spark.createDataFrame([("20",), ("abc",)], "age string")
+    with pytest.raises(Exception):
+        at_least(bad, "age", 20).collect()
+
+
+def test_union_all_keeps_duplicates_and_types_nulls(spark):
+    from millrace.operators.filters import union_all
+
+    a = spark.sql("SELECT 1 AS id")
+    b = spark.sql("SELECT NULL AS id")
+    c = spark.sql("SELECT 1 AS id, 'x' AS extra")
+    out = union_all(a, b, c)
+    assert dict(out.dtypes)["id"] == "int"
+    assert sorted((repr(r["id"]), repr(r["extra"])) for r in out.collect()) == [("1", "'x'"), ("1", "None"), ("None", "None")]
+
+
+def test_prefix_filter_reaches_the_scan(spark, sf01):
+    from millrace.operators.filters import starts_with
+
+    df = starts_with(read_table(spark, sf01, "persons"), "first_name", "J")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(first_name,J)" in plan
+
+
+def test_csv_readers(spark):
+    from millrace.sinks.files import append_csv
+    from millrace.sources.csv import read_csv_inferred, read_csv_text
+
+    out = run_dir(spark, "test_csv_readers")
+    first = spark.createDataFrame([("0012", "2016.10", 1)], "code string, period string, n int")
+    append_csv(first, f"{out}/t.csv")
+    append_csv(first, f"{out}/t.csv")
+    text = read_csv_text(spark, f"{out}/t.csv").collect()
+    assert [tuple(r) for r in text] == [("0012", "2016.10", "1")] * 2
+    inferred = read_csv_inferred(spark, f"{out}/t.csv")
+    assert dict(inferred.dtypes) == {"code": "int", "period": "double", "n": "int"}

@@ -52,39 +52,62 @@ def with_file_order_id(df: DataFrame, id_col: str = "id", start: int = 1) -> Dat
     return numbered.select(ident, *[F.col(f"`{c}`") for c in df.columns])
 
 
+def _group_keys(pdf: pd.DataFrame, group_cols: list[str]) -> pd.Series:
+    """One hashable key per row for the group columns (NULLs compare equal to each other)."""
+    if len(group_cols) == 1:
+        col = pdf[group_cols[0]]
+        return col.astype(object).where(col.notna(), None).map(lambda v: (v,))
+    return pd.Series(list(pdf[group_cols].astype(object).where(pdf[group_cols].notna(), None).itertuples(index=False, name=None)), index=pdf.index)
+
+
 def _local_ranks(columns: list[str], group_cols: list[str]):
-    """A per-task function: rank rows inside each group in arrival order and report the edges."""
+    """A per-task function: rank rows inside each group in arrival order and report the edges.
+
+    Rows arrive sorted by group, so a group is a run of equal keys; ranks are computed per
+    Arrow batch with vectorised run detection, carrying the open run across batches.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
         pid = TaskContext.get().partitionId()
-        current_key = None
-        current_rank = 0
         first_key, first_count = None, 0
+        current_key, current_count = None, 0
+        closed_first = False
         seen_any = False
         for pdf in batches:
             if pdf.empty:
                 continue
-            if group_cols:
-                keys = list(pdf[group_cols].itertuples(index=False, name=None))
-            else:
-                keys = [()] * len(pdf)
-            ranks = []
-            for key in keys:
-                if not seen_any or key != current_key:
-                    if seen_any and first_key is None:
-                        first_key, first_count = current_key, current_rank
-                    current_key, current_rank = key, 0
-                    seen_any = True
-                ranks.append(current_rank)
-                current_rank += 1
-            out = pdf.assign(_pid=pid, _local=ranks, _kind=0, _count=0)
-            yield out
+            keys = _group_keys(pdf, group_cols) if group_cols else pd.Series([()] * len(pdf), index=pdf.index)
+            prev = keys.shift(1)
+            if seen_any:
+                prev.iloc[0] = current_key
+            starts = (keys != prev).to_numpy()
+            if not seen_any:
+                starts[0] = True
+            run_id = starts.cumsum()
+            ranks = pd.Series(1, index=pdf.index).groupby(run_id).cumsum().to_numpy() - 1
+            if seen_any and not starts[0]:
+                ranks[run_id == run_id[0]] += current_count
+            # The first run of the task may continue a group from earlier tasks; remember its size.
+            if not closed_first:
+                if seen_any and starts[0]:
+                    first_key, first_count = current_key, current_count
+                    closed_first = True
+                elif starts[1:].any():
+                    first_key = keys.iloc[0]
+                    first_count = int((run_id == run_id[0]).sum()) + (current_count if seen_any else 0)
+                    closed_first = True
+            last_run = run_id[-1]
+            in_last = run_id == last_run
+            current_key = keys.iloc[-1]
+            current_count = int(ranks[in_last].max()) + 1
+            seen_any = True
+            yield pdf.assign(_pid=pid, _local=ranks, _kind=0, _count=0)
         if not seen_any:
             return
-        edges = [(current_key, current_rank)]
-        if first_key is not None:
+        edges = [(current_key, current_count)]
+        if closed_first and first_key is not None:
             edges.insert(0, (first_key, first_count))
         rows = []
         for key, count in edges:

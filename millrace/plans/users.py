@@ -102,7 +102,6 @@ def api_users_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten the landed API responses and write the users as header CSV."""
     out = run_dir(spark, "api_users_to_csv")
     rows = api_user_rows(read_table(spark, tables_dir, "api_responses"))
-    rows.persist()
     write_csv(rows, f"{out}/users.csv", header=True)
     return rows
 

@@ -53,6 +53,24 @@ def test_positions_restart_per_group_and_split_hot_groups(spark):
         assert [r["pos"] for r in members] == [r["o"] + 1 for r in members]
 
 
+@pytest.mark.parametrize("batch", [1, 2, 3, 7])
+def test_positions_across_small_arrow_batches(spark, batch):
+    import random
+
+    rng = random.Random(batch)
+    rows = [(rng.choice(["a", "b", "c", None, "hot", "hot", "hot"]), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, o int")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+    try:
+        got = with_positions(df, ["o"], group_cols=["g"], col="pos", partitions=5).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    expected = {}
+    for g, o in sorted(rows, key=lambda r: r[1]):
+        expected[(g, o)] = sum(1 for gg, oo in rows if gg == g and oo <= o)
+    assert {(r["g"], r["o"]): r["pos"] for r in got} == expected
+
+
 def test_positions_of_nothing(spark):
     df = spark.createDataFrame([], "k int")
     assert with_positions(df, ["k"]).count() == 0

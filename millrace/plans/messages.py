@@ -3,12 +3,14 @@ and key-value topics."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import is_json_object, is_valid_utf8_bytes, json_number, utf8_text
 from millrace.operators.aggregates import approx_distinct
-from millrace.operators.partitioning import utc_day
+from millrace.operators.partitioning import read_time_range, utc_day
 from millrace.operators.topic_stats import partition_stats
 from millrace.session import run_database, run_dir
 from millrace.sinks.files import read_csv
@@ -50,14 +52,11 @@ def replay_dedup(spark: SparkSession, tables_dir: str, watermark: tuple[str, str
     """One row per (topic, partition, offset), computed as a checkpointed stream.
 
     The set of seen offsets lives in the stream's state, so a restart from the checkpoint
-    adds no row twice.  Returns the de-duplicated log as written by the file sink.
+    adds no row twice.  Returns the de-duplicated log as written by the file sink.  For large
+    logs run the session with the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``), or pass ``watermark`` to bound the state.
     """
     out = run_dir(spark, "topic_replay_dedup")
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
-        spark.conf.set(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
     stream = read_topic_stream(spark, _log(tables_dir), None)
     unique = dedup_stream(stream, ["topic", "partition", "offset"], watermark)
     query = (
@@ -72,6 +71,18 @@ def replay_dedup(spark: SparkSession, tables_dir: str, watermark: tuple[str, str
     return spark.read.schema(LOG_SCHEMA).parquet(f"{out}/dedup")
 
 
+def time_range_read(
+    spark: SparkSession,
+    tables_dir: str,
+    start: _dt.datetime = _dt.datetime(2024, 6, 10),
+    end: _dt.datetime = _dt.datetime(2024, 6, 12),
+) -> DataFrame:
+    """Messages with ``start <= timestamp < end`` read from the day-partitioned copy; only the
+    day folders in that range are scanned."""
+    copy = day_partition(spark, tables_dir)
+    return read_time_range(copy, "timestamp", "day", start, end).drop("day")
+
+
 def replay_dedup_batch(log: DataFrame) -> DataFrame:
     """Batch form: one row per (topic, partition, offset)."""
     return log.dropDuplicates(["topic", "partition", "offset"])

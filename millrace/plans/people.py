@@ -138,6 +138,15 @@ def typed_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_typed_people_csv(spark, f"{out}/people.csv")
 
 
+def csv_text_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the people rows as header CSV and read them back with every value as text."""
+    from millrace.sources.csv import read_csv_text
+
+    out = run_dir(spark, "people_csv_text_scan")
+    write_csv(read_table(spark, tables_dir, "persons"), f"{out}/people.csv", header=True)
+    return read_csv_text(spark, f"{out}/people.csv")
+
+
 def read_typed_people_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a people CSV with the declared nine-column schema, validating its header."""
     as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name == "date_of_birth" else f.dataType) for f in PEOPLE_SCHEMA.fields])

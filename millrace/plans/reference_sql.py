@@ -44,6 +44,9 @@ REFERENCE_QUERIES = {
     "user_changes_apply": "user_changes_apply",
     "user_list_export": "user_list_export",
     "api_users_to_csv": "api_users_to_csv",
+    "messages_time_range_read": "messages_time_range_read",
+    "series_csv_append_chunks": "series_csv_append_chunks",
+    "people_csv_text_scan": "people_csv_text_scan",
 }
 
 

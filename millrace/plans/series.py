@@ -15,7 +15,7 @@ from millrace.operators.filters import preview
 from millrace.operators.ids import with_file_order_id
 from millrace.operators.partitioning import range_bucket
 from millrace.session import run_database, run_dir
-from millrace.sinks.files import read_csv, write_csv
+from millrace.sinks.files import append_csv, read_csv, write_csv
 from millrace.sinks.tables import create_namespace, load_append, partitioned_copy
 from millrace.sources.tables import read_table
 
@@ -51,6 +51,23 @@ def clean_load(spark: SparkSession, tables_dir: str, namespace: str | None = Non
     return spark.table(f"{db}.series")
 
 
+def csv_append_chunks(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
+    """Clean the series and write them to one CSV folder in ``chunks`` loads: the first load
+    replaces the folder, later ones append.  Each part carries a header, which the reader
+    drops, so the folder reads as one table.  Returns what the folder holds."""
+    out = run_dir(spark, "series_csv_append_chunks")
+    cleaned = clean(read_table(spark, tables_dir, "series_obs"))
+    chunk = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cleaned.columns]), F.lit(chunks))
+    keyed = cleaned.withColumn("_chunk", chunk)
+    for i in range(chunks):
+        part = keyed.where(F.col("_chunk") == i).drop("_chunk")
+        if i == 0:
+            write_csv(part, f"{out}/series.csv", header=True, mode="overwrite")
+        else:
+            append_csv(part, f"{out}/series.csv", header=True)
+    return read_csv(spark, f"{out}/series.csv", cleaned.schema, header=True, keep_empty_strings=True)
+
+
 def gapless_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The series rows with an id 1..N in input order (files by name, rows by position)."""
     return with_file_order_id(read_table(spark, tables_dir, "series_obs"))

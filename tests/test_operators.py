@@ -261,3 +261,15 @@ def test_csv_readers(spark):
     assert [tuple(r) for r in text] == [("0012", "2016.10", "1")] * 2
     inferred = read_csv_inferred(spark, f"{out}/t.csv")
     assert dict(inferred.dtypes) == {"code": "int", "period": "double", "n": "int"}
+
+
+def test_table_model_and_a_model_built_on_it(spark, sf01):
+    from millrace.operators.models import publish_table, publish_view
+
+    out = run_dir(spark, "test_models")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS test_models LOCATION '{out}/db'")
+    read_table(spark, sf01, "app_users").createOrReplaceTempView("test_models_users")
+    first = publish_table(spark, "test_models.named_accounts", "SELECT id, name FROM test_models_users WHERE name IS NOT NULL", f"{out}/named")
+    second = publish_view(spark, "test_models.first_account", "SELECT * FROM test_models.named_accounts WHERE id = 1")
+    assert first.count() == read_table(spark, sf01, "app_users").where("name IS NOT NULL").count()
+    assert [r["id"] for r in second.collect()] == [1]

@@ -29,7 +29,9 @@ def late_flags(messages: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     earlier_chunks = Window.partitionBy("topic", "partition").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = chunk_max.select("topic", "partition", "_chunk", F.max("_cmax").over(earlier_chunks).alias("_prior"))
     inside = Window.partitionBy("topic", "partition", "_chunk").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = m.withColumn("_inside", F.max("ts").over(inside)).join(F.broadcast(prior), ["topic", "partition", "_chunk"], "left")
+    # One row per chunk of a million offsets; adaptive execution broadcasts it when it is small
+    # at run time and falls back to a shuffle join otherwise.
+    flagged = m.withColumn("_inside", F.max("ts").over(inside)).join(prior, ["topic", "partition", "_chunk"], "left")
     before = F.greatest(F.col("_inside"), F.col("_prior"))
     return flagged.select(
         "topic", "partition", "offset", "copies", "ts", F.coalesce(F.col("ts") < before, F.lit(False)).alias("late")

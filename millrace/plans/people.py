@@ -8,6 +8,7 @@ date, filter men over 30, count ages, and publish the rows to files, tables and
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from pyspark.sql import types as T
 from millrace.functions.ages import DEFAULT_AS_OF, age_by_calendar, age_by_months, parse_iso_date
 from millrace.functions.text import is_json_object, utf8_text
 from millrace.operators.aggregates import count_by
+from millrace.operators.ids import with_positions
 from millrace.session import run_database, run_dir
 from millrace.sinks.files import read_csv, write_csv, write_parquet
 from millrace.sinks.tables import replace_table
 from millrace.sinks.topics import publish
+from millrace.sources.csv import read_csv_text
 from millrace.sources.tables import read_table
 from millrace.sources.topics import MessageLog, read_topic, read_topic_stream
 from millrace.streaming.runs import csv_console_sink, read_batch_counts, run_until_caught_up
@@ -140,8 +143,6 @@ def typed_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_text_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the people rows as header CSV and read them back with every value as text."""
-    from millrace.sources.csv import read_csv_text
-
     out = run_dir(spark, "people_csv_text_scan")
     write_csv(read_table(spark, tables_dir, "persons"), f"{out}/people.csv", header=True)
     return read_csv_text(spark, f"{out}/people.csv")
@@ -215,8 +216,6 @@ def topic_publish_ordered(spark: SparkSession, tables_dir: str, target=None) ->
     written = publish(persons, topic, "people", value=body, key=F.encode("user_id", "UTF-8"), order_by=["index"])
     if written is None:
         written = read_topic(spark, topic, "people")
-    from millrace.operators.ids import with_positions
-
     seq = with_positions(written.select("key", "value", "partition", "offset"), ["partition", "offset"], group_cols=["key"], col="seq")
     return seq.select("key", "value", "seq")
 
@@ -246,6 +245,4 @@ def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stamp() -> str:
-    import uuid
-
     return uuid.uuid4().hex[:8]

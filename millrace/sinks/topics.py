@@ -62,6 +62,7 @@ def _append_to_log(msgs: DataFrame, log: MessageLog, topic: str, order_cols: lis
         next_offsets = None
     positioned = with_positions(placed, order_cols or ["value"], group_cols=["partition"], col="_pos", start=0)
     if next_offsets is not None:
+        # One row per topic partition.
         positioned = positioned.join(F.broadcast(next_offsets), "partition", "left")
         offset = F.coalesce(F.col("_next"), F.lit(0)) + F.col("_pos")
     else:

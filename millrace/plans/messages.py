@@ -103,14 +103,14 @@ def metrics_consume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The metrics topic from the earliest offset: text, and CPU and memory readings when the
     message is a JSON object holding them as numbers."""
     log = read_topic(spark, _log(tables_dir), "metrics")
-    text = utf8_text(F.col("value"))
-    parsed = F.try_parse_json(text)
-    return log.select(
+    texts = log.select("partition", "offset", utf8_text(F.col("value")).alias("text"))
+    parsed = texts.withColumn("_v", F.try_parse_json("text"))
+    return parsed.select(
         "partition",
         "offset",
-        text.alias("text"),
-        json_number(parsed, "$.cpu_percent").alias("cpu_percent"),
-        json_number(parsed, "$.memory_percent").alias("memory_percent"),
+        "text",
+        json_number(F.col("_v"), "$.cpu_percent").alias("cpu_percent"),
+        json_number(F.col("_v"), "$.memory_percent").alias("memory_percent"),
     )
 
 
@@ -119,8 +119,8 @@ def kv_payload(stream: DataFrame) -> DataFrame:
     valid = F.col("value").isNotNull() & is_valid_utf8_bytes(F.col("value"))
     text = F.col("value").cast("string")
     objects = stream.where(valid & is_json_object(text))
-    parsed = F.from_json(text, KV_SCHEMA)
-    return objects.select(parsed["key"].alias("key"), parsed["value"].alias("value"))
+    parsed = objects.select(F.from_json(text, KV_SCHEMA).alias("_p"))
+    return parsed.select(F.col("_p.key").alias("key"), F.col("_p.value").alias("value"))
 
 
 def kv_stream_passthrough(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -169,6 +169,17 @@ def parse_people_message(value: Column) -> Column:
     return F.when(is_json_object(text), F.from_json(text, _MESSAGE_SCHEMA))
 
 
+def people_from_messages(messages: DataFrame) -> DataFrame:
+    """Typed people rows from people messages, one per message.
+
+    The message is parsed once into a struct column and the fields are taken from it in a
+    second projection; extracting each field from the parse expression directly would parse
+    the message once per field, because the parse sits under a condition.
+    """
+    parsed = messages.select(parse_people_message(F.col("value")).alias("_m"))
+    return parsed.select(*people_columns_from(F.col("_m")))
+
+
 def people_columns_from(parsed: Column) -> list[Column]:
     """Typed people columns from a parsed people message struct."""
     return [
@@ -225,8 +236,7 @@ def stream_people(spark: SparkSession, tables_dir: str, source=None) -> tuple[Da
     per-batch row counts; returns (rows written, output folder, counts folder)."""
     out = run_dir(spark, "people_stream_to_csv")
     src = source or MessageLog(f"{tables_dir.rstrip('/')}/topic_messages.parquet")
-    stream = read_topic_stream(spark, src, "people")
-    typed = stream.select(*people_columns_from(parse_people_message(F.col("value"))))
+    typed = people_from_messages(read_topic_stream(spark, src, "people"))
     sink = csv_console_sink(f"{out}/csv", counts_dir=f"{out}/counts", header=False)
     run_until_caught_up(typed, f"{out}/checkpoint", sink)
     rows = read_csv(spark, f"{out}/csv/batch-*", PEOPLE_SCHEMA, header=False, keep_empty_strings=True, check_header=False)

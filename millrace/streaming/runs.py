@@ -18,12 +18,17 @@ from millrace.sinks.files import write_csv
 BATCH_COUNT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("rows", T.LongType())])
 
 
-def run_until_caught_up(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int], None], name: str | None = None) -> None:
-    """Process everything available now in micro-batches through ``batch_fn``, then stop."""
+def run_until_caught_up(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int], None], name: str | None = None) -> list[dict]:
+    """Process everything available now in micro-batches through ``batch_fn``, then stop.
+
+    Returns the progress reports of the batches run (row counts and durations per batch).
+    """
     writer = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return [dict(p) for p in query.recentProgress]
 
 
 def csv_console_sink(out_dir: str, counts_dir: str | None = None, header: bool = False, show_rows: int = 20) -> Callable[[DataFrame, int], None]:

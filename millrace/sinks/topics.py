@@ -60,7 +60,9 @@ def _append_to_log(msgs: DataFrame, log: MessageLog, topic: str, order_cols: lis
         next_offsets = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
     except Exception:
         next_offsets = None
-    positioned = with_positions(placed, order_cols or ["value"], group_cols=["partition"], col="_pos", start=0)
+    # One partition needs no per-partition restart, so the numbering stays in the JVM.
+    groups = ["partition"] if log.partitions > 1 else []
+    positioned = with_positions(placed, order_cols or ["value"], group_cols=groups, col="_pos", start=0)
     if next_offsets is not None:
         # One row per topic partition.
         positioned = positioned.join(F.broadcast(next_offsets), "partition", "left")

@@ -47,6 +47,9 @@ REFERENCE_QUERIES = {
     "messages_time_range_read": "messages_time_range_read",
     "series_csv_append_chunks": "series_csv_append_chunks",
     "people_csv_text_scan": "people_csv_text_scan",
+    "people_topic_first_ten": "people_topic_first_ten",
+    "people_topic_publish_ordered": "people_topic_publish_ordered",
+    "survey_top_totals_rewrite": "survey_top_totals_rewrite",
 }
 
 

@@ -32,7 +32,7 @@ def new_accounts(snapshot: DataFrame, inserts: DataFrame) -> DataFrame:
     position in the edit order (so later edits can tell whether the account existed yet).
     """
     top = snapshot.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top")).scalar()
-    ranked = with_positions(inserts.select("edit_id", "edited_at", "name", "email"), ["edited_at", "edit_id"], col="_k")
+    ranked = with_positions(inserts.select("edit_id", "edited_at", "name", "email"), ["edited_at", "edit_id"], col="_k", unique=True)
     return ranked.select(
         (F.lit(top) + F.col("_k")).cast("bigint").alias("id"),
         "name",

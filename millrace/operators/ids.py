@@ -123,13 +123,16 @@ def _local_ranks(columns: list[str], group_cols: list[str]):
 _LOW_33_BITS = (1 << 33) - 1
 
 
-def _global_positions(df: DataFrame, ranged: DataFrame, col: str, start: int) -> DataFrame:
+def _global_positions(df: DataFrame, ranged: DataFrame, col: str, start: int, unique: bool) -> DataFrame:
     """Positions over the whole frame: task offsets from a side table with a row per task.
 
     ``monotonically_increasing_id`` holds the task number in its upper bits and the row's
-    position inside the task in its lower 33 bits.
+    position inside the task in its lower 33 bits.  With a unique ordering key every
+    recomputation sorts identically, so the layout needs no checkpoint.
     """
-    marked = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    marked = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    if not unique:
+        marked = marked.checkpoint(eager=True)
     marked = marked.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_33_BITS)))
     sizes = marked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -146,9 +149,13 @@ def with_positions(
     col: str = "pos",
     start: int = 1,
     partitions: int | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Add ``col``: the 1-based (or ``start``-based) rank of each row by ``order_cols``,
     restarting in every group of ``group_cols``.  Ties are broken once and kept stable.
+
+    Pass ``unique=True`` when ``order_cols`` identify rows uniquely and the input is
+    deterministic; the sorted layout is then recomputed instead of checkpointed.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -157,7 +164,7 @@ def with_positions(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *groups, *orders).sortWithinPartitions(*groups, *orders)
     if not group_cols:
-        return _global_positions(df, ranged, col, start)
+        return _global_positions(df, ranged, col, start, unique)
     # Edge rows leave the data columns empty, so every column must admit NULL here.
     out_schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in df.schema.fields]

@@ -36,9 +36,10 @@ def test_file_order_ids_over_several_files(spark, tmp_path):
 
 
 @pytest.mark.parametrize("parts", [1, 3, 17])
-def test_positions_are_gapless_at_any_partition_count(spark, parts):
+@pytest.mark.parametrize("unique", [False, True])
+def test_positions_are_gapless_at_any_partition_count(spark, parts, unique):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("k"), F.lit("x").alias("pad"))
-    got = with_positions(df, ["k"], col="pos", partitions=parts).collect()
+    got = with_positions(df, ["k"], col="pos", partitions=parts, unique=unique).collect()
     assert sorted(r["pos"] for r in got) == list(range(1, 1001))
     assert all(r["pos"] == r["k"] + 1 for r in got)
 

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def normalized_name(name: str, spaces_to_underscores: bool = True) -> str:
-    """Trimmed, lower-cased name; inner runs of spaces become ``_`` when asked."""
+    """Trimmed, lower-cased name; each inner space becomes ``_`` when asked."""
     out = name.strip().lower()
-    return re.sub(r" +", "_", out) if spaces_to_underscores else out
+    return out.replace(" ", "_") if spaces_to_underscores else out
 
 
 def normalize_column_names(df: DataFrame, spaces_to_underscores: bool = True) -> DataFrame:

@@ -316,3 +316,32 @@ def test_export_json_matches_a_json_encoder(spark, sf01):
         assert json.loads(got[r["id"]]) == {"id": r["id"], "name": r["name"], "email": r["email"]}
         assert list(json.loads(got[r["id"]])) == ["id", "name", "email"]
         assert ": " not in got[r["id"]] or '": "' not in got[r["id"]].replace(r["name"] or "", "").replace(r["email"] or "", "")
+
+
+def test_text_load_appends_and_rejects_colliding_names(spark, sf001):
+    from millrace.operators.columns import normalize_column_names
+    from millrace.plans import people_models
+    from millrace.session import run_database
+
+    out = run_dir(spark, "test_text_load")
+    db = run_database(spark, "test_text_load", f"{out}/db")
+    people_models.load_text_table(spark, sf001, f"{db}.people", f"{out}/db/people")
+    once = spark.table(f"{db}.people").count()
+    people_models.load_text_table(spark, sf001, f"{db}.people", f"{out}/db/people")
+    assert spark.table(f"{db}.people").count() == 2 * once
+    assert all(t == "string" for _, t in spark.table(f"{db}.people").dtypes)
+    clash = spark.createDataFrame([(1, 2)], "`First Name` int, ` first_name ` int")
+    with pytest.raises(ValueError):
+        normalize_column_names(clash)
+    assert normalize_column_names(spark.createDataFrame([(1,)], "` Job  Title ` int")).columns == ["job__title"]
+
+
+def test_rewrite_refuses_its_own_source(spark, sf001):
+    with pytest.raises(ValueError):
+        survey.top_totals_rewrite(spark, sf001, target="some_db.survey_values")
+
+
+def test_rewrite_ages_are_repeatable_and_in_range(spark, sf01):
+    first = {tuple(r[:4]): r["Age"] for r in survey.top_totals_rewrite(spark, sf01).collect()}
+    again = {tuple(r[:4]): r["Age"] for r in survey.top_totals_rewrite(spark, sf01).collect()}
+    assert first == again and all(1 <= a <= 100 for a in first.values())

@@ -348,13 +348,12 @@ def test_rewrite_ages_are_repeatable_and_in_range(spark, sf01):
 
 
 def test_enriched_day_copy_holds_every_row_once(spark, sf001):
-    sf01 = sf001
     import datetime as dt
 
     from millrace.plans import series
 
-    got = series.enrich_day_partition(spark, sf01, seed=5).collect()
-    source = pylist(sf01, "series_obs")
+    got = series.enrich_day_partition(spark, sf001, seed=5).collect()
+    source = pylist(sf001, "series_obs")
     assert sorted(r["id"] for r in got) == list(range(1, len(source) + 1))
     by_id = {r["id"]: r for r in got}
     for i, row in enumerate(source, start=1):
@@ -363,17 +362,16 @@ def test_enriched_day_copy_holds_every_row_once(spark, sf001):
         created = dt.datetime.strptime(r["Created_Date"], "%Y-%m-%d %H:%M:%S")
         assert dt.datetime(2023, 1, 1) <= created <= dt.datetime(2025, 1, 1)
         assert r["created_day"] == created.date()
-    again = {r["id"]: r["Created_Date"] for r in series.enrich_day_partition(spark, sf01, seed=5).collect()}
+    again = {r["id"]: r["Created_Date"] for r in series.enrich_day_partition(spark, sf001, seed=5).collect()}
     assert again == {i: r["Created_Date"] for i, r in by_id.items()}
 
 
 def test_avro_consume_agrees_with_the_avro_library(spark, sf001):
-    sf01 = sf001
     jvm = spark.sparkContext._jvm
-    schemas = {r["schema_id"]: r["schema_json"] for r in read_table(spark, sf01, "schema_versions").collect()}
+    schemas = {r["schema_id"]: r["schema_json"] for r in read_table(spark, sf001, "schema_versions").collect()}
     parsed = {i: jvm.org.apache.avro.Schema.Parser().parse(s) for i, s in schemas.items()}
     expected = Counter()
-    for r in pylist(sf01, "avro_messages", ["partition", "offset", "value"]):
+    for r in pylist(sf001, "avro_messages", ["partition", "offset", "value"]):
         v = r["value"]
         if not v or v[0] != 0 or len(v) < 5:
             continue
@@ -392,5 +390,5 @@ def test_avro_consume_agrees_with_the_avro_library(spark, sf001):
         fields = {f.name() for f in parsed[sid].getFields()}
         get = lambda n: (None if record.get(n) is None else (record.get(n).toString() if n != "age" else int(record.get(n)))) if n in fields else None
         expected[(r["partition"], r["offset"], sid, get("id"), get("name"), get("age"), get("email"), get("address"))] += 1
-    got = Counter(tuple(r) for r in avro_users.users_consume(spark, sf01).collect())
+    got = Counter(tuple(r) for r in avro_users.users_consume(spark, sf001).collect())
     assert got == expected and expected

@@ -392,3 +392,19 @@ def test_avro_consume_agrees_with_the_avro_library(spark, sf001):
         expected[(r["partition"], r["offset"], sid, get("id"), get("name"), get("age"), get("email"), get("address"))] += 1
     got = Counter(tuple(r) for r in avro_users.users_consume(spark, sf001).collect())
     assert got == expected and expected
+
+
+def test_avro_files_resolve_old_records_with_a_newer_schema(spark, sf001):
+    from millrace.sinks.avro_files import read_avro, write_avro
+
+    schemas = {(r["subject"], r["version"]): r["schema_json"] for r in read_table(spark, sf001, "schema_versions").collect()}
+    out = run_dir(spark, "test_avro_files")
+    accounts = read_table(spark, sf001, "app_users").where("name IS NOT NULL AND email IS NOT NULL")
+    v1 = accounts.select(F.col("id").cast("string").alias("id"), "name", "email")
+    write_avro(v1, f"{out}/v1", schemas[("users-value", 1)])
+    back = read_avro(spark, f"{out}/v1", schemas[("users-value", 3)])
+    assert back.columns == ["id", "name", "age", "email", "address"]
+    rows = back.collect()
+    assert len(rows) == v1.count() and all(r["age"] == 0 and r["address"] == "" for r in rows)
+    with pytest.raises(Exception):
+        read_avro(spark, f"{out}/v1", schemas[("case-string-to-int", 2)]).collect()

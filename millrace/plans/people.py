@@ -155,12 +155,11 @@ def read_typed_people_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.withColumn("date_of_birth", parse_iso_date(F.col("date_of_birth")))
 
 
-def to_message_json(rows: DataFrame, typed: bool) -> Column:
+def to_message_json() -> Column:
     """One JSON object per people row under the original header names; NULL fields as null."""
     cols = ["index", "user_id", "first_name", "last_name", "sex", "email", "phone", "date_of_birth", "job_title"]
     fields = [F.col(c).alias(name) for c, name in zip(cols, MESSAGE_FIELDS)]
-    extra = [F.col("age").alias("age")] if typed and "age" in rows.columns else []
-    return F.to_json(F.struct(*fields, *extra), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
 def parse_people_message(value: Column) -> Column:
@@ -223,7 +222,7 @@ def topic_publish_ordered(spark: SparkSession, tables_dir: str, target=None) ->
     out = run_dir(spark, "people_topic_publish_ordered")
     persons = read_table(spark, tables_dir, "persons")
     topic = target or MessageLog(f"{out}/topic", partitions=int(spark.conf.get("spark.sql.shuffle.partitions")))
-    body = to_message_json(persons, typed=False)
+    body = to_message_json()
     written = publish(persons, topic, "people", value=body, key=F.encode("user_id", "UTF-8"), order_by=["index"])
     if written is None:
         written = read_topic(spark, topic, "people")

@@ -8,6 +8,7 @@ committed, so a restart continues after the last one and loses nothing.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import types as T
 
 from millrace.sinks.files import write_csv
 
+log = logging.getLogger(__name__)
+
 BATCH_COUNT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("rows", T.LongType())])
 
 
@@ -44,6 +47,7 @@ def csv_console_sink(out_dir: str, counts_dir: str | None = None, header: bool =
             if counts_dir is not None:
                 spark = batch.sparkSession
                 rows = batch.count()
+                log.info("micro-batch %d wrote %d rows to %s", batch_id, rows, out_dir)
                 spark.createDataFrame([(int(batch_id), int(rows))], BATCH_COUNT_SCHEMA).write.mode("overwrite").parquet(
                     f"{counts_dir}/batch-{batch_id:09d}"
                 )

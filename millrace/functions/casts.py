@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 _SPACE_EDGES = r"^\s+|\s+$"
 _ASCII_INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?Infinity$"
-_UNICODE_INTEGER = r"(?U)^\s*[+-]?\d+\s*$"
 
 
 def trim_space(text: Column) -> Column:
@@ -60,6 +59,10 @@ def _unicode_digit_tables() -> tuple[str, str]:
 
 _DIGITS_FROM, _DIGITS_TO = _unicode_digit_tables()
 
+# Digits are matched from the generated table rather than the regex engine's own digit class,
+# whose Unicode version can be older than the one the table comes from.
+_UNICODE_INTEGER = r"(?U)^\s*[+-]?[0-9" + _DIGITS_FROM + r"]+\s*$"
+
 
 def unicode_integer(text: Column) -> Column:
     """The integer value of ``is_unicode_integer`` text (NULL when not an integer or too big)."""

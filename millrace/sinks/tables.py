@@ -91,7 +91,8 @@ def partitioned_copy(
 
     Rows are range-partitioned on the partition columns followed by ``spread_cols`` (default:
     a hash of the whole row), so one very large partition value is split over several tasks
-    and files while small values share a task.
+    and files while small values share a task.  The number of ranges is the session's shuffle
+    partition count; adaptive execution merges ranges when the input is small.
     """
     spark = df.sparkSession
     if table_exists(spark, table):

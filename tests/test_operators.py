@@ -274,3 +274,25 @@ def test_table_model_and_a_model_built_on_it(spark, sf01):
     second = publish_view(spark, "test_models.first_account", "SELECT * FROM test_models.named_accounts WHERE id = 1")
     assert first.count() == read_table(spark, sf01, "app_users").where("name IS NOT NULL").count()
     assert [r["id"] for r in second.collect()] == [1]
+
+
+def test_partitioned_copy_splits_a_hot_partition_over_tasks(spark):
+    import glob
+
+    out = run_dir(spark, "test_hot_copy")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS test_hot_copy LOCATION '{out}/db'")
+    # Nine rows in ten fall on one day.
+    rows = spark.range(20000).select(
+        F.when(F.col("id") % 10 == 0, F.date_add(F.lit(dt.date(2024, 6, 1)), (F.col("id") % 7).cast("int"))).otherwise(F.lit(dt.date(2024, 6, 9))).alias("day"),
+        F.col("id"),
+    )
+    # Small inputs are merged into one task by adaptive execution; keep the ranges apart here.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        partitioned_copy(rows, "test_hot_copy.t", f"{out}/t", ["day"], spread_cols=[F.col("id")])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    local = out.removeprefix("file:")
+    hot_files = glob.glob(f"{local}/t/day=2024-06-09/*.parquet")
+    assert len(hot_files) > 1
+    assert spark.table("test_hot_copy.t").count() == 20000

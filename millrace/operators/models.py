@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.sinks.tables import quote_name
 
 
-def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
-    """Create or replace the view ``name`` as ``sql`` and return it."""
-    spark.sql(f"CREATE OR REPLACE VIEW {quote_name(name)} AS {sql}")
+def publish_view(spark: SparkSession, name: str, sql: str, temporary: bool = False) -> DataFrame:
+    """Create or replace the view ``name`` as ``sql`` and return it.
+
+    A temporary view lives in the session only; it is needed when ``sql`` reads another
+    temporary view, such as a table read over JDBC.
+    """
+    kind = "TEMPORARY VIEW" if temporary else "VIEW"
+    target = f"`{name}`" if temporary else quote_name(name)
+    spark.sql(f"CREATE OR REPLACE {kind} {target} AS {sql}")
     return spark.table(name)
 
 

@@ -18,7 +18,9 @@ from millrace.operators import checks
 from millrace.operators.columns import all_text, normalize_column_names
 from millrace.operators.models import publish_view
 from millrace.session import run_database, run_dir
+from millrace.sinks.jdbc import load_text_table as load_text_table_jdbc
 from millrace.sinks.tables import create_text_table, quote_name
+from millrace.sources.jdbc import read_jdbc
 from millrace.sources.tables import read_table
 
 TEXT_TABLE_COLUMNS = ["index", "user_id", "first_name", "last_name", "email", "phone", "date_of_birth", "job_title", "sex"]
@@ -72,6 +74,21 @@ def publish_models(spark: SparkSession, db: str, table: str, as_of=DEFAULT_AS_OF
     }
 
 
+def publish_models_over_jdbc(
+    spark: SparkSession, tables_dir: str, url: str, table: str, properties: dict | None = None, as_of=DEFAULT_AS_OF
+) -> dict[str, DataFrame]:
+    """Load the people rows into a relational table over JDBC (all text, appended), read the
+    table back over JDBC and publish both models as session views over it."""
+    rows = all_text(normalize_column_names(read_table(spark, tables_dir, "persons")))
+    load_text_table_jdbc(rows.select(*[F.col(f"`{c}`") for c in TEXT_TABLE_COLUMNS]), url, table, properties)
+    source = f"{table.lower()}_source"
+    read_jdbc(spark, url, table, properties).createOrReplaceTempView(source)
+    return {
+        "calculate_age": publish_view(spark, f"{source}_calculate_age", calculate_age_sql(source, as_of), temporary=True),
+        "filter_user_with_first_name": publish_view(spark, f"{source}_first_name_j", first_name_j_sql(source), temporary=True),
+    }
+
+
 def text_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The all-text people table after one load into an empty target."""
     _, table = _setup(spark, tables_dir, "people_text_table_load")
@@ -106,10 +123,19 @@ def check_age_range(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, l
     return checks.expect_failures(model, checks.outside_range(F.col("age"), low, high))
 
 
-def models_and_tests(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Load, publish both models, and summarise the six data tests."""
-    db, table = _setup(spark, tables_dir, "people_models_and_tests")
-    models = publish_models(spark, db, table, as_of)
+def models_and_tests(
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, jdbc_url: str | None = None, jdbc_properties: dict | None = None
+) -> DataFrame:
+    """Load, publish both models, and summarise the six data tests.
+
+    By default the text table is a catalog table; with ``jdbc_url`` it is a relational table
+    loaded and read over JDBC.
+    """
+    if jdbc_url:
+        models = publish_models_over_jdbc(spark, tables_dir, jdbc_url, "PEOPLE", jdbc_properties, as_of)
+    else:
+        db, table = _setup(spark, tables_dir, "people_models_and_tests")
+        models = publish_models(spark, db, table, as_of)
     tests = [
         checks.Check("filter_user_with_first_name", "not_null", "user_id"),
         checks.Check("filter_user_with_first_name", "unique", "user_id"),

@@ -408,3 +408,13 @@ def test_avro_files_resolve_old_records_with_a_newer_schema(spark, sf001):
     assert len(rows) == v1.count() and all(r["age"] == 0 and r["address"] == "" for r in rows)
     with pytest.raises(Exception):
         read_avro(spark, f"{out}/v1", schemas[("case-string-to-int", 2)]).collect()
+
+
+def test_models_and_tests_over_jdbc_match_the_catalog_run(spark, sf001):
+    from millrace.plans import people_models
+
+    url = "jdbc:derby:memory:millrace_models;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    over_jdbc = {tuple(r[:3]): tuple(r[3:]) for r in people_models.models_and_tests(spark, sf001, jdbc_url=url, jdbc_properties=props).collect()}
+    in_catalog = {tuple(r[:3]): tuple(r[3:]) for r in people_models.models_and_tests(spark, sf001).collect()}
+    assert over_jdbc == in_catalog and len(over_jdbc) == 6

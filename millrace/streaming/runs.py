@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from millrace.sinks.files import write_csv
+from millrace.sinks.files import CSV_DIALECT, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +63,23 @@ def read_batch_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
     return spark.read.schema(BATCH_COUNT_SCHEMA).parquet(f"{counts_dir}/batch-*")
 
 
+def run_file_sink(stream: DataFrame, path: str, checkpoint: str, fmt: str = "csv", options: dict | None = None) -> list[dict]:
+    """Append a stream to files with Spark's file sink until caught up.
+
+    The sink's commit log (``_spark_metadata``) records each committed batch, so a restart
+    neither repeats nor loses one; read the folder with the same format to see only committed
+    files.  Never add files to that folder from batch jobs.
+    """
+    writer = stream.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint).outputMode("append")
+    if fmt == "csv":
+        writer = writer.options(**CSV_DIALECT)
+    if options:
+        writer = writer.options(**options)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return [dict(p) for p in query.recentProgress]
+
+
 def dedup_stream(stream: DataFrame, keys: list[str], watermark: tuple[str, str] | None = None) -> DataFrame:
     """Drop repeated deliveries of the same key.
 

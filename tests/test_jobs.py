@@ -418,3 +418,19 @@ def test_models_and_tests_over_jdbc_match_the_catalog_run(spark, sf001):
     over_jdbc = {tuple(r[:3]): tuple(r[3:]) for r in people_models.models_and_tests(spark, sf001, jdbc_url=url, jdbc_properties=props).collect()}
     in_catalog = {tuple(r[:3]): tuple(r[3:]) for r in people_models.models_and_tests(spark, sf001).collect()}
     assert over_jdbc == in_catalog and len(over_jdbc) == 6
+
+
+def test_file_sink_stream_restart(spark, sf01):
+    from millrace.streaming.runs import run_file_sink
+
+    out = run_dir(spark, "test_file_sink")
+    log = read_table(spark, sf01, "topic_messages").where(F.col("topic") == "kv")
+    log.where("offset % 2 = 0").coalesce(1).write.parquet(f"{out}/log")
+    def run():
+        return run_file_sink(messages.kv_payload(read_topic_stream(spark, MessageLog(f"{out}/log"), "kv")), f"{out}/csv", f"{out}/cp")
+    run()
+    run()
+    log.where("offset % 2 = 1").coalesce(1).write.mode("append").parquet(f"{out}/log")
+    run()
+    got = Counter(tuple(r) for r in read_csv(spark, f"{out}/csv", messages.KV_SCHEMA, header=False, check_header=False).collect())
+    assert got == Counter(tuple(r) for r in messages.kv_payload(log).collect())

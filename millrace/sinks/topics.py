@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.ids import with_positions
+from millrace.session import path_exists
 from millrace.sources.topics import LOG_SCHEMA, KafkaCluster, MessageLog
 
 ORDERED_PRODUCER = {
@@ -59,11 +60,10 @@ def _append_to_log(msgs: DataFrame, log: MessageLog, topic: str, order_cols: lis
     else:
         part = F.lit(0)
     placed = msgs.withColumn("partition", part.cast("int"))
-    try:
+    next_offsets = None
+    if path_exists(spark, log.path):
         existing = spark.read.schema(LOG_SCHEMA).parquet(log.path).where(F.col("topic") == topic)
         next_offsets = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
-    except Exception:
-        next_offsets = None
     # One partition needs no per-partition restart, so the numbering stays in the JVM.
     groups = ["partition"] if log.partitions > 1 else []
     positioned = with_positions(placed, order_cols or ["value"], group_cols=groups, col="_pos", start=0, unique=unique_order and bool(order_cols))

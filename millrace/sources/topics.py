@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.session import is_file
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -92,9 +94,7 @@ def read_topic_stream(
 
 def _stream_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file stream watches a folder; a single log file is watched as its folder plus a name filter."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
-        return str(hpath.getParent().toString()), hpath.getName()
+    if is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return folder, name
     return path, None

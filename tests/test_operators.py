@@ -296,3 +296,21 @@ def test_partitioned_copy_splits_a_hot_partition_over_tasks(spark):
     hot_files = glob.glob(f"{local}/t/day=2024-06-09/*.parquet")
     assert len(hot_files) > 1
     assert spark.table("test_hot_copy.t").count() == 20000
+
+
+def test_publishing_twice_continues_the_offsets(spark):
+    from millrace.sinks.topics import publish
+    from millrace.sources.topics import MessageLog, read_topic
+
+    out = run_dir(spark, "test_log_offsets")
+    log = MessageLog(f"{out}/log", partitions=3)
+    rows = spark.range(30).select(F.col("id"), (F.col("id") % 5).cast("string").alias("k"))
+    publish(rows, log, "t", value=F.col("id").cast("string"), key=F.col("k"), order_by=["id"])
+    publish(rows, log, "t", value=F.col("id").cast("string"), key=F.col("k"), order_by=["id"])
+    got = read_topic(spark, log, "t").collect()
+    by_partition = {}
+    for r in got:
+        by_partition.setdefault(r["partition"], []).append(r["offset"])
+    for offsets in by_partition.values():
+        assert sorted(offsets) == list(range(len(offsets)))
+    assert len(got) == 60

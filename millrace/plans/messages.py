@@ -114,6 +114,21 @@ def metrics_consume(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def json_field_presence(messages: DataFrame, field: str) -> DataFrame:
+    """Per message: whether its JSON object names ``field`` (a null value still counts as
+    present) and the field's text where present; messages that are not JSON objects say False."""
+    text = utf8_text(F.col("value"))
+    keyed = messages.select("partition", "offset", text.alias("_t")).withColumn("_keys", F.json_object_keys("_t"))
+    has = F.coalesce(F.array_contains(F.col("_keys"), field), F.lit(False))
+    value = F.when(has, F.get_json_object(F.col("_t"), f"$['{field}']"))
+    return keyed.select("partition", "offset", has.alias("has_field"), value.alias("value"))
+
+
+def events_field_presence(spark: SparkSession, tables_dir: str, field: str = "address") -> DataFrame:
+    """Field presence of ``field`` in the events topic's JSON messages, from the earliest offset."""
+    return json_field_presence(read_topic(spark, _log(tables_dir), "events"), field)
+
+
 def kv_payload(stream: DataFrame) -> DataFrame:
     """Payload key and value of key-value messages; anything not a JSON object is skipped."""
     valid = F.col("value").isNotNull() & is_valid_utf8_bytes(F.col("value"))

@@ -434,3 +434,21 @@ def test_file_sink_stream_restart(spark, sf01):
     run()
     got = Counter(tuple(r) for r in read_csv(spark, f"{out}/csv", messages.KV_SCHEMA, header=False, check_header=False).collect())
     assert got == Counter(tuple(r) for r in messages.kv_payload(log).collect())
+
+
+def test_events_field_presence_against_a_json_parser(spark, sf01):
+    expected = Counter()
+    for r in pylist(sf01, "topic_messages", ["topic", "partition", "offset", "value"]):
+        if r["topic"] != "events":
+            continue
+        try:
+            obj = json.loads(r["value"].decode("utf-8", "replace")) if r["value"] is not None else None
+        except ValueError:
+            obj = None
+        has = isinstance(obj, dict) and "address" in obj
+        v = obj.get("address") if has else None
+        text = None if v is None else (v if isinstance(v, str) else json.dumps(v, separators=(",", ":")))
+        expected[(r["partition"], r["offset"], has, text)] += 1
+    got = Counter(tuple(r) for r in messages.events_field_presence(spark, sf01).collect())
+    assert got == expected
+    assert any(k[2] and k[3] is None for k in expected)

@@ -4,7 +4,6 @@ import json
 import math
 from collections import Counter
 
-import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F

@@ -50,3 +50,10 @@ def test_no_python_evaluation(spark, sf01, job):
 def test_distinct_keys_use_mergeable_sketches(spark, sf01):
     plan = plan_of(messages.distinct_keys_approx(spark, sf01))
     assert "hll_sketch_agg" in plan and "ReadSchema: struct<key:binary,topic:string>" in plan
+
+
+def test_avro_decoder_runs_once_per_message(spark, sf01):
+    from millrace.plans import avro_users
+
+    plan = plan_of(avro_users.users_consume(spark, sf01))
+    assert plan.count("ArrowEvalPython") == 1

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sinks.tables import quote_name
+from millrace.sinks.tables import quote_name, replace_table
 
 
 def publish_view(spark: SparkSession, name: str, sql: str, temporary: bool = False) -> DataFrame:
@@ -24,6 +24,10 @@ def publish_view(spark: SparkSession, name: str, sql: str, temporary: bool = Fal
 
 
 def publish_table(spark: SparkSession, name: str, sql: str, path: str) -> DataFrame:
-    """Compute ``sql`` once and store it as table ``name`` at ``path``, replacing it."""
-    spark.sql(sql).write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    """Compute ``sql`` once and store it as table ``name`` in the new folder ``path``.
+
+    An existing table of that name is re-pointed to the new rows only after they are written,
+    so readers never see a partial model; its earlier files are left in place.
+    """
+    replace_table(spark, name, spark.sql(sql), path)
     return spark.table(name)

@@ -19,8 +19,11 @@ class InvalidAgeError(ValueError):
     """Some resident ages are missing or not integers; nothing was written."""
 
 
-def min_age_export(spark: SparkSession, tables_dir: str, min_age: int = 20, out_path: str | None = None) -> DataFrame:
-    """Residents aged at least ``min_age``, written as header CSV replacing the old file.
+def min_age_export(
+    spark: SparkSession, tables_dir: str, min_age: int = 20, out_path: str | None = None, replace: bool = False
+) -> DataFrame:
+    """Residents aged at least ``min_age``, written as header CSV (to ``out_path``, replacing an
+    existing file there only when ``replace``; by default to a new run folder).
 
     Ages are text; a valid age is an optional sign and decimal digits (any script) with
     optional surrounding white space.  One aggregate over the ``age`` column alone checks
@@ -33,7 +36,7 @@ def min_age_export(spark: SparkSession, tables_dir: str, min_age: int = 20, out_
         raise InvalidAgeError(f"{invalid} resident rows have a missing or invalid age")
     kept = residents.where(unicode_integer(F.col("age")) >= F.lit(min_age))
     target = out_path or f"{run_dir(spark, 'residents_min_age_export')}/residents.csv"
-    if not write_csv_unless_empty(kept, target, header=True):
+    if not write_csv_unless_empty(kept, target, header=True, replace=replace):
         log.info("no resident is %d or older; nothing written", min_age)
     return kept
 

@@ -62,7 +62,7 @@ def csv_append_chunks(spark: SparkSession, tables_dir: str, chunks: int = 4) ->
     for i in range(chunks):
         part = keyed.where(F.col("_chunk") == i).drop("_chunk")
         if i == 0:
-            write_csv(part, f"{out}/series.csv", header=True, mode="overwrite")
+            write_csv(part, f"{out}/series.csv", header=True)
         else:
             append_csv(part, f"{out}/series.csv", header=True)
     return read_csv(spark, f"{out}/series.csv", cleaned.schema, header=True, keep_empty_strings=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
-def write_avro(df: DataFrame, path: str, schema_json: str | None = None, mode: str = "overwrite") -> None:
+def write_avro(df: DataFrame, path: str, schema_json: str | None = None, mode: str = "errorifexists") -> None:
     """Write ``df`` as Avro files, under ``schema_json`` when given (columns must match it)."""
     writer = df.write.mode(mode).format(AVRO_FORMAT)
     if schema_json:

@@ -23,8 +23,11 @@ CSV_DIALECT = {
 _UNUSED_NULL_MARKER = "\u0000\u0001null"
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:
-    """Write ``df`` as CSV part files under ``path`` (a header in each part when asked)."""
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
+    """Write ``df`` as CSV part files under ``path`` (a header in each part when asked).
+
+    By default an existing ``path`` fails the write; pass ``mode="overwrite"`` to replace it.
+    """
     (df.write.mode(mode).options(**CSV_DIALECT).option("header", str(header).lower()).csv(path))
 
 
@@ -37,11 +40,12 @@ def append_csv(df: DataFrame, path: str, header: bool = True) -> None:
     write_csv(df, path, header=header, mode="append")
 
 
-def write_csv_unless_empty(df: DataFrame, path: str, header: bool = True) -> bool:
-    """Replace the CSV at ``path`` with ``df``; write nothing and return False when it has no rows."""
+def write_csv_unless_empty(df: DataFrame, path: str, header: bool = True, replace: bool = False) -> bool:
+    """Write ``df`` as CSV at ``path`` (replacing an existing one only when ``replace``); write
+    nothing and return False when it has no rows."""
     if df.isEmpty():
         return False
-    write_csv(df, path, header=header, mode="overwrite")
+    write_csv(df, path, header=header, mode="overwrite" if replace else "errorifexists")
     return True
 
 
@@ -74,11 +78,11 @@ def read_csv(
     return reader.csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet under ``path``, replacing what was there by default."""
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet under ``path``; ``mode="overwrite"`` replaces an existing one."""
     df.write.mode(mode).parquet(path)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON text per row from a single string column, as JSON lines files."""
     df.write.mode(mode).text(path)

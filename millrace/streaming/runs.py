@@ -37,7 +37,8 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, batch_fn: Callable[[
 def csv_console_sink(out_dir: str, counts_dir: str | None = None, header: bool = False, show_rows: int = 20) -> Callable[[DataFrame, int], None]:
     """A micro-batch function that writes CSV, records the batch's row count and shows rows.
 
-    Each batch is cached once and reused by all three outputs.
+    Each batch is cached once and reused by all three outputs.  A batch writes to its own
+    ``batch-<id>`` folder, which only a replay of that same batch overwrites.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -37,13 +37,13 @@ def load_append(df: DataFrame, table: str, path: str | None = None) -> None:
     writer.saveAsTable(table)
 
 
-def load_overwrite(df: DataFrame, table: str, path: str | None = None) -> None:
-    """Replace the rows of ``table`` with ``df`` (``df`` must not read ``table`` itself; use
-    ``replace_table`` for that)."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
+def load_overwrite(df: DataFrame, table: str, path: str) -> int:
+    """Replace the rows of ``table`` with ``df``, written to the new folder ``path`` first.
+
+    Same as ``replace_table``: the table is re-pointed only after the write succeeds and its
+    earlier files are left in place.  Returns the number of rows loaded.
+    """
+    return replace_table(df.sparkSession, table, df, path)
 
 
 def create_text_table(spark: SparkSession, table: str, columns: list[str], path: str) -> None:

@@ -314,3 +314,21 @@ def test_publishing_twice_continues_the_offsets(spark):
     for offsets in by_partition.values():
         assert sorted(offsets) == list(range(len(offsets)))
     assert len(got) == 60
+
+
+def test_file_sinks_refuse_an_existing_target(spark):
+    from millrace.sinks.files import write_csv, write_parquet
+    from millrace.sinks.tables import load_overwrite
+
+    out = run_dir(spark, "test_no_delete")
+    df = spark.range(3)
+    write_parquet(df, f"{out}/p")
+    with pytest.raises(Exception):
+        write_parquet(df, f"{out}/p")
+    write_csv(df, f"{out}/c")
+    with pytest.raises(Exception):
+        write_csv(df, f"{out}/c")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS test_no_delete LOCATION '{out}/db'")
+    assert load_overwrite(df, "test_no_delete.t", f"{out}/t1") == 3
+    assert load_overwrite(spark.range(5), "test_no_delete.t", f"{out}/t2") == 5
+    assert spark.table("test_no_delete.t").count() == 5 and spark.read.parquet(f"{out}/t1").count() == 3

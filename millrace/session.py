@@ -4,9 +4,8 @@ Results depend on two session settings: the time zone (dates are derived from UT
 ANSI mode (strict casts raise instead of silently truncating).  ``prepare`` sets both.
 
 Every job that writes something gets a fresh folder under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``).  When a session has none, as in a local test session, one is created
-once per process under the system temporary folder; on a cluster that setting is expected to
-name shared storage.
+(``spark.checkpoint.dir``).  Only a local-mode session without that setting, as in tests, gets a
+folder under the system temporary folder; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -28,10 +27,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; set a local one only when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Only a local-mode session without the setting gets a temporary folder of its own; on a
+    cluster a machine-local folder would not be seen by the executors, so the setting is
+    required there.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         root = tempfile.mkdtemp(prefix="millrace-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)

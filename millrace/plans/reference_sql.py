@@ -50,6 +50,8 @@ REFERENCE_QUERIES = {
     "people_topic_first_ten": "people_topic_first_ten",
     "people_topic_publish_ordered": "people_topic_publish_ordered",
     "survey_top_totals_rewrite": "survey_top_totals_rewrite",
+    "schema_compat_audit": "schema_compat_audit",
+    "schema_compat_transitive": "schema_compat_transitive",
 }
 
 

@@ -58,13 +58,17 @@ def csv_append_chunks(spark: SparkSession, tables_dir: str, chunks: int = 4) ->
     out = run_dir(spark, "series_csv_append_chunks")
     cleaned = clean(read_table(spark, tables_dir, "series_obs"))
     chunk = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in cleaned.columns]), F.lit(chunks))
-    keyed = cleaned.withColumn("_chunk", chunk)
-    for i in range(chunks):
-        part = keyed.where(F.col("_chunk") == i).drop("_chunk")
-        if i == 0:
-            write_csv(part, f"{out}/series.csv", header=True)
-        else:
-            append_csv(part, f"{out}/series.csv", header=True)
+    # Cached for the loads so the source is scanned and cleaned once, then released.
+    keyed = cleaned.withColumn("_chunk", chunk).persist()
+    try:
+        for i in range(chunks):
+            part = keyed.where(F.col("_chunk") == i).drop("_chunk")
+            if i == 0:
+                write_csv(part, f"{out}/series.csv", header=True)
+            else:
+                append_csv(part, f"{out}/series.csv", header=True)
+    finally:
+        keyed.unpersist()
     return read_csv(spark, f"{out}/series.csv", cleaned.schema, header=True, keep_empty_strings=True)
 
 

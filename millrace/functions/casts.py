@@ -68,3 +68,10 @@ def unicode_integer(text: Column) -> Column:
     """The integer value of ``is_unicode_integer`` text (NULL when not an integer or too big)."""
     ascii_digits = F.translate(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""), _DIGITS_FROM, _DIGITS_TO)
     return F.when(is_unicode_integer(text), ascii_digits.try_cast("bigint"))
+
+
+def unicode_integer_at_least(text: Column, least: int) -> Column:
+    """Whether ``is_unicode_integer`` text is ``least`` or more, however many digits it has."""
+    ascii_digits = F.translate(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""), _DIGITS_FROM, _DIGITS_TO)
+    beyond = ascii_digits.try_cast("double") >= F.lit(float(least))
+    return F.when(is_unicode_integer(text), F.coalesce(ascii_digits.try_cast("bigint") >= F.lit(least), beyond))

@@ -24,8 +24,13 @@ def uniform_int(seed, key: Column, low: int, high: int) -> Column:
     return (F.lit(low) + F.pmod(seeded_hash(seed, key), F.lit(high - low + 1))).cast("int")
 
 
+def in_utc(moment: _dt.datetime) -> _dt.datetime:
+    """The moment with an explicit UTC zone, so that the machine's own zone never matters."""
+    return moment.astimezone(_dt.timezone.utc) if moment.tzinfo else moment.replace(tzinfo=_dt.timezone.utc)
+
+
 def uniform_second(seed, key: Column, start: _dt.datetime, end: _dt.datetime) -> Column:
     """A whole-second timestamp (no zone) in ``start..end`` inclusive, fixed by seed and key."""
     span = int((end - start).total_seconds())
     offset = F.pmod(seeded_hash(seed, key), F.lit(span + 1))
-    return F.timestamp_add("SECOND", offset, F.lit(start).cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", offset, F.lit(in_utc(start)).cast("timestamp_ntz"))

@@ -28,8 +28,6 @@ from millrace.session import checkpoint_root
 # executors need no separate installation of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BROADCAST_LIMIT_ROWS = 200_000
-
 
 def with_file_order_id(df: DataFrame, id_col: str = "id", start: int = 1) -> DataFrame:
     """Prepend ``id_col`` = ``start``.. over the rows of a file scan, in file-then-row order.
@@ -45,8 +43,6 @@ def with_file_order_id(df: DataFrame, id_col: str = "id", start: int = 1) -> Dat
     per_file = keyed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     bases = per_file.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base"))
-    if len(df.inputFiles()) <= _BROADCAST_LIMIT_ROWS:
-        bases = F.broadcast(bases)
     numbered = keyed.join(bases, "_file")
     ident = (F.col("_base") + F.col("_row") + F.lit(start)).cast("bigint").alias(id_col)
     return numbered.select(ident, *[F.col(f"`{c}`") for c in df.columns])
@@ -123,16 +119,14 @@ def _local_ranks(columns: list[str], group_cols: list[str]):
 _LOW_33_BITS = (1 << 33) - 1
 
 
-def _global_positions(df: DataFrame, ranged: DataFrame, col: str, start: int, unique: bool) -> DataFrame:
+def _global_positions(df: DataFrame, ranged: DataFrame, col: str, start: int) -> DataFrame:
     """Positions over the whole frame: task offsets from a side table with a row per task.
 
     ``monotonically_increasing_id`` holds the task number in its upper bits and the row's
-    position inside the task in its lower 33 bits.  With a unique ordering key every
-    recomputation sorts identically, so the layout needs no checkpoint.
+    position inside the task in its lower 33 bits.  The layout is checkpointed, because range
+    boundaries come from a sample and would differ if the rows were laid out a second time.
     """
-    marked = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    if not unique:
-        marked = marked.checkpoint(eager=True)
+    marked = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     marked = marked.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOW_33_BITS)))
     sizes = marked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -149,14 +143,9 @@ def with_positions(
     col: str = "pos",
     start: int = 1,
     partitions: int | None = None,
-    unique: bool = False,
 ) -> DataFrame:
     """Add ``col``: the 1-based (or ``start``-based) rank of each row by ``order_cols``,
-    restarting in every group of ``group_cols``.  Ties are broken once and kept stable.
-
-    Pass ``unique=True`` when ``order_cols`` identify rows uniquely and the input is
-    deterministic; the sorted layout is then recomputed instead of checkpointed.
-    """
+    restarting in every group of ``group_cols``.  Ties are broken once and kept stable."""
     spark = df.sparkSession
     checkpoint_root(spark)
     groups = [F.col(c) for c in group_cols]
@@ -164,7 +153,7 @@ def with_positions(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *groups, *orders).sortWithinPartitions(*groups, *orders)
     if not group_cols:
-        return _global_positions(df, ranged, col, start, unique)
+        return _global_positions(df, ranged, col, start)
     # Edge rows leave the data columns empty, so every column must admit NULL here.
     out_schema = T.StructType(
         [T.StructField(f.name, f.dataType, True) for f in df.schema.fields]

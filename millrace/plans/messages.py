@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions.text import is_json_object, is_valid_utf8_bytes, json_number, utf8_text
+from millrace.functions.text import is_json_object, is_valid_utf8_bytes, json_number, json_value, utf8_text
 from millrace.operators.aggregates import approx_distinct
 from millrace.operators.partitioning import read_time_range, utc_day
 from millrace.operators.topic_stats import partition_stats
@@ -104,7 +104,7 @@ def metrics_consume(spark: SparkSession, tables_dir: str) -> DataFrame:
     message is a JSON object holding them as numbers."""
     log = read_topic(spark, _log(tables_dir), "metrics")
     texts = log.select("partition", "offset", utf8_text(F.col("value")).alias("text"))
-    parsed = texts.withColumn("_v", F.try_parse_json("text"))
+    parsed = texts.withColumn("_v", json_value(F.col("text")))
     return parsed.select(
         "partition",
         "offset",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.ages import DEFAULT_AS_OF, age_by_calendar, age_by_months, parse_iso_date
-from millrace.functions.text import is_json_object, utf8_text
+from millrace.functions.text import json_integer, json_text, json_value, utf8_text
 from millrace.operators.aggregates import count_by
 from millrace.operators.ids import with_positions
 from millrace.session import run_database, run_dir
@@ -48,9 +48,6 @@ PEOPLE_SCHEMA = T.StructType(
 
 # Message field names: the people file's original header, in column order.
 MESSAGE_FIELDS = ["Index", "User Id", "First Name", "Last Name", "Sex", "Email", "Phone", "Date of birth", "Job Title"]
-_MESSAGE_SCHEMA = ", ".join(
-    f"`{name}` {'BIGINT' if name == 'Index' else 'STRING'}" for name in MESSAGE_FIELDS
-)
 
 
 def enrich(persons: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -162,36 +159,18 @@ def to_message_json() -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def parse_people_message(value: Column) -> Column:
-    """A people message (bytes) parsed to the typed columns; non-objects give all NULLs."""
-    text = utf8_text(value)
-    return F.when(is_json_object(text), F.from_json(text, _MESSAGE_SCHEMA))
-
-
 def people_from_messages(messages: DataFrame) -> DataFrame:
-    """Typed people rows from people messages, one per message.
+    """Typed people rows from people messages (bytes), one per message.
 
-    The message is parsed once into a struct column and the fields are taken from it in a
-    second projection; extracting each field from the parse expression directly would parse
-    the message once per field, because the parse sits under a condition.
+    A field of the wrong JSON type is NULL, as is every field of a message that is not one JSON
+    object.  The message is parsed once and the fields are taken from it in a second projection.
     """
-    parsed = messages.select(parse_people_message(F.col("value")).alias("_m"))
-    return parsed.select(*people_columns_from(F.col("_m")))
-
-
-def people_columns_from(parsed: Column) -> list[Column]:
-    """Typed people columns from a parsed people message struct."""
-    return [
-        parsed["Index"].alias("index"),
-        parsed["User Id"].alias("user_id"),
-        parsed["First Name"].alias("first_name"),
-        parsed["Last Name"].alias("last_name"),
-        parsed["Sex"].alias("sex"),
-        parsed["Email"].alias("email"),
-        parsed["Phone"].alias("phone"),
-        parse_iso_date(parsed["Date of birth"]).alias("date_of_birth"),
-        parsed["Job Title"].alias("job_title"),
-    ]
+    parsed = messages.select(json_value(utf8_text(F.col("value"))).alias("_m"))
+    texts = {name: json_text(F.col("_m"), f"$['{name}']") for name in MESSAGE_FIELDS[1:]}
+    columns = [c.name for c in PEOPLE_SCHEMA.fields]
+    values = [json_integer(F.col("_m"), "$.Index"), *texts.values()]
+    typed = [parse_iso_date(value) if column == "date_of_birth" else value for column, value in zip(columns, values)]
+    return parsed.select(*[value.alias(column) for column, value in zip(columns, typed)])
 
 
 def topic_first_ten(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, n: int = 10) -> DataFrame:

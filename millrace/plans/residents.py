@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.casts import is_unicode_integer, unicode_integer
+from millrace.functions.casts import is_unicode_integer, unicode_integer_at_least
 from millrace.session import run_dir
 from millrace.sinks.files import write_csv_unless_empty
 from millrace.sources.tables import read_table
@@ -34,7 +34,7 @@ def min_age_export(
     invalid = residents.agg(F.count_if(~is_unicode_integer(F.col("age"))).alias("bad")).first()["bad"]
     if invalid:
         raise InvalidAgeError(f"{invalid} resident rows have a missing or invalid age")
-    kept = residents.where(unicode_integer(F.col("age")) >= F.lit(min_age))
+    kept = residents.where(unicode_integer_at_least(F.col("age"), min_age))
     target = out_path or f"{run_dir(spark, 'residents_min_age_export')}/residents.csv"
     if not write_csv_unless_empty(kept, target, header=True, replace=replace):
         log.info("no resident is %d or older; nothing written", min_age)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions.text import json_integer
+from millrace.functions.text import json_integer, json_value
 from millrace.operators import changes
 from millrace.session import run_database, run_dir
 from millrace.sinks.files import write_csv, write_json_lines
@@ -86,7 +86,7 @@ def api_user_rows(responses: DataFrame) -> DataFrame:
     kept only when it is a JSON integer.
     """
     ok = responses.where(F.col("http_status") == 200)
-    items = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    items = F.try_variant_get(json_value(F.col("body")), "$", "array<variant>")
     elements = ok.select("response_id", F.posexplode(items).alias("pos", "e"))
     objects = elements.where(F.try_variant_get("e", "$", "map<string,variant>").isNotNull())
     return objects.select(

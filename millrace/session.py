@@ -23,6 +23,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin the settings results depend on: UTC session time zone and ANSI SQL semantics."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.ansi.enabled", "true")
+    # Of a field that a JSON object repeats, the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -17,6 +17,8 @@ CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Left to guess, the reader takes a carriage return in the first value for the line end.
+    "lineSep": "\n",
 }
 
 # A null marker that never occurs in text, so an unquoted empty field is the only NULL.

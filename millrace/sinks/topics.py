@@ -33,26 +33,24 @@ def publish(
     value: Column,
     key: Column | None = None,
     order_by: Sequence[str] = (),
-    unique_order: bool = False,
 ) -> DataFrame | None:
     """Publish one message per row of ``df``; for a message log, return the written messages.
-
-    ``unique_order`` states that ``order_by`` identifies rows uniquely (saves a checkpoint).
     """
     key_col = (key.cast("binary") if key is not None else F.lit(None).cast("binary")).alias("key")
     msgs = df.select(key_col, value.cast("binary").alias("value"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)])
     order_cols = [f"_o{i}" for i in range(len(order_by))]
     if isinstance(target, KafkaCluster):
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        arranged = msgs.repartition(partitions, "key").sortWithinPartitions("key", *order_cols)
+        # Messages without a key have no order to keep, so they stay where they are.
+        arranged = msgs if key is None else msgs.repartition(partitions, "key").sortWithinPartitions("key", *order_cols)
         (arranged.select("key", "value").write.format("kafka")
          .options(**target.reader_options()).options(**ORDERED_PRODUCER)
          .option("topic", topic).save())
         return None
-    return _append_to_log(msgs, target, topic, order_cols, unique_order)
+    return _append_to_log(msgs, target, topic, order_cols)
 
 
-def _append_to_log(msgs: DataFrame, log: MessageLog, topic: str, order_cols: list[str], unique_order: bool) -> DataFrame:
+def _append_to_log(msgs: DataFrame, log: MessageLog, topic: str, order_cols: list[str]) -> DataFrame:
     spark = msgs.sparkSession
     if log.partitions > 1:
         part = F.when(F.col("key").isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in order_cols] or [F.col("value")]), F.lit(log.partitions)))
@@ -66,7 +64,7 @@ def _append_to_log(msgs: DataFrame, log: MessageLog, topic: str, order_cols: lis
         next_offsets = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_next"))
     # One partition needs no per-partition restart, so the numbering stays in the JVM.
     groups = ["partition"] if log.partitions > 1 else []
-    positioned = with_positions(placed, order_cols or ["value"], group_cols=groups, col="_pos", start=0, unique=unique_order and bool(order_cols))
+    positioned = with_positions(placed, order_cols or ["value"], group_cols=groups, col="_pos", start=0)
     if next_offsets is not None:
         # One row per topic partition.
         positioned = positioned.join(F.broadcast(next_offsets), "partition", "left")

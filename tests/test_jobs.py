@@ -149,7 +149,7 @@ def test_people_stream_against_a_json_parser(spark, sf01):
             continue
         index = obj.get("Index")
         index = index if isinstance(index, int) and not isinstance(index, bool) else None
-        texts = [obj.get(f) if isinstance(obj.get(f), str) or obj.get(f) is None else json.dumps(obj.get(f)) for f in fields[1:7]]
+        texts = [obj.get(f) if isinstance(obj.get(f), str) else None for f in fields[1:7]]
         expected[(index, *texts, parse_date(obj.get("Date of birth")), obj.get("Job Title") if isinstance(obj.get("Job Title"), str) else None)] += 1
     got = Counter(tuple(r) for r in people.stream_to_csv(spark, sf01).collect())
     assert got == expected

@@ -127,10 +127,11 @@ def join_similar(texts: DataFrame, *, key: str = "doc_id", text: str = "text", w
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = list(shingle_sets(batch["text"].tolist(), words))
-            yield pd.DataFrame({"node": batch["node"], "size": [len(own) for own in sets], "bits": [_bitmap(own) for own in sets], "shingles": [own.view(np.int64) for own in sets]})
+            # A key that repeats with another text brings that text along, which isn't the one wanted.
+            sets = [(node, own) for node, own in zip(batch["node"], shingle_sets(batch["text"].tolist(), words)) if node == _node(own)]
+            yield pd.DataFrame([(node, len(own), _bitmap(own), own.view(np.int64)) for node, own in sets], columns=["node", "size", "bits", "shingles"])
 
-    sets = kept(texts.join(rivals, "key").select("node", "text").mapInPandas(collect, "node long, size long, bits array<long>, shingles array<long>").dropDuplicates(["node"]))
+    sets = kept(texts.join(rivals, "key").select("node", "text").mapInPandas(collect, "node long, size long, bits array<long>, shingles array<long>"))
 
     def similar(overlap: Column, left: Column, right: Column) -> Column:
         return 100 * overlap >= percent * (left + right - overlap)

@@ -128,27 +128,34 @@ def write_archives(
 
 
 def split_records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (names in lower case) and block of each record, from pieces between blank lines."""
-    for head in pieces:
-        if not head.strip():
+    """Header fields (names in lower case) and block of each record, from an archive cut at blank lines.
+
+    A block may itself hold or end in line breaks, so it is taken by its length, not by the cuts.
+    """
+    held = bytearray()
+
+    def more() -> bool:
+        piece = next(pieces, None)
+        if piece is not None:
+            held.extend(piece + _SEPARATOR)
+        return piece is not None
+
+    while held or more():
+        del held[: len(held) - len(held.lstrip(b"\r\n"))]
+        if not held:
             continue
-        version, *lines = head.decode("utf-8", "replace").lstrip().split("\r\n")
+        end = held.find(_SEPARATOR)
+        version, *lines = held[:end].decode("utf-8", "replace").split("\r\n")
         fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
         if not version.startswith("WARC/") or not fields.get("content-length", "").isdigit():
             raise ArchiveError("a record does not begin with a WARC header")
-        length, parts, size = int(fields["content-length"]), [], -len(_SEPARATOR)
-        while size < length:
-            piece = next(pieces, None)
-            if piece is None:
-                if length == 0 or size + len(_SEPARATOR) == length:
-                    break  # nothing follows the last separator of a file
+        start = end + len(_SEPARATOR)
+        stop = start + int(fields["content-length"])
+        while len(held) < stop:
+            if not more():
                 raise ArchiveError(f"record {fields.get('warc-record-id')} is cut short")
-            parts.append(piece)
-            size += len(_SEPARATOR) + len(piece)
-        block = _SEPARATOR.join(parts) + (_SEPARATOR if size < length else b"")
-        if len(block) != length:
-            raise ArchiveError(f"record {fields.get('warc-record-id')} is not as long as it says")
-        yield fields, block
+        yield fields, bytes(held[start:stop])
+        del held[:stop]
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

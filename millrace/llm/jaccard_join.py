@@ -86,10 +86,11 @@ def join_similar(texts: DataFrame, *, key: str = "doc_id", text: str = "text", w
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [(len(hashes), _node(hashes)) for hashes in shingle_sets(batch["text"].tolist(), words)]
-            yield pd.DataFrame({"key": batch["key"], "shingle_count": [size for size, _ in sets], "node": [node for _, node in sets]})
+            sets = [(len(hashes), _node(hashes), _bitmap(hashes)) for hashes in shingle_sets(batch["text"].tolist(), words)]
+            described = pd.DataFrame(sets, columns=["shingle_count", "node", "bits"])
+            yield described.assign(key=batch["key"].to_numpy())
 
-    documents = kept(texts.mapInPandas(describe, "key long, shingle_count long, node long"))
+    documents = kept(texts.mapInPandas(describe, "key long, shingle_count long, node long, bits array<long>"))
     common = _common_shingles(texts, "text", words)
     ranked = np.array(sorted(common), np.int64)
     shared = texts.sparkSession.sparkContext.broadcast((ranked, np.array([common[shingle] for shingle in ranked.tolist()], np.int64)))
@@ -121,17 +122,16 @@ def join_similar(texts: DataFrame, *, key: str = "doc_id", text: str = "text", w
                 yield pd.DataFrame({"tile": np.concatenate(tiles), "node": np.concatenate(nodes)})
 
     listed = texts.select("text").mapInPandas(tile, "tile long, node long")
-    several = listed.groupBy("tile").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("tile")
+    several = kept(listed.groupBy("tile").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("tile"))
     tiles = kept(listed.join(several, "tile").distinct())
-    rivals = documents.join(tiles.select("node").distinct(), "node").groupBy("node").agg(F.min("key").alias("key"))
+    own = F.struct("key", F.col("shingle_count").alias("size"), "bits")
+    firsts = kept(documents.groupBy("node").agg(F.min(own).alias("own")).join(tiles.select("node").distinct(), "node"))
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             # A key that repeats with another text brings that text along, which isn't the one wanted.
-            sets = [(node, own) for node, own in zip(batch["node"], shingle_sets(batch["text"].tolist(), words)) if node == _node(own)]
-            yield pd.DataFrame([(node, len(own), _bitmap(own), own.view(np.int64)) for node, own in sets], columns=["node", "size", "bits", "shingles"])
-
-    sets = kept(texts.join(rivals, "key").select("node", "text").mapInPandas(collect, "node long, size long, bits array<long>, shingles array<long>"))
+            sets = [(node, own.view(np.int64)) for node, own in zip(batch["node"], shingle_sets(batch["text"].tolist(), words)) if node == _node(own)]
+            yield pd.DataFrame(sets, columns=["node", "shingles"])
 
     def similar(overlap: Column, left: Column, right: Column) -> Column:
         return 100 * overlap >= percent * (left + right - overlap)
@@ -142,11 +142,16 @@ def join_similar(texts: DataFrame, *, key: str = "doc_id", text: str = "text", w
         return (100 * F.least(left["size"], right["size"]) >= percent * F.greatest(left["size"], right["size"])) & similar(most, left["size"], right["size"])
 
     def confirm(pairs: DataFrame) -> DataFrame:
+        # Few pairs pass the bitmaps, so only the sets that they name are built and moved.
+        pairs = kept(pairs)
+        named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        named = kept(firsts.select("node", "own.key").join(named, "node"))
+        sets = kept(texts.join(named, "key").select("node", "text").mapInPandas(collect, "node long, shingles array<long>"))
         left, right = sets.select(F.col("node").alias("a"), F.col("shingles").alias("l")), sets.select(F.col("node").alias("b"), F.col("shingles").alias("r"))
         overlap = F.size(F.array_intersect("l", "r"))
         return pairs.join(left, "a").join(right, "b").where(similar(overlap, F.size("l"), F.size("r"))).select("a", "b")
 
-    groups = similarity_groups(tiles, sets.select("node", F.struct("size", "bits").alias("own")), possible, confirm)
+    groups = similarity_groups(tiles, firsts, possible, confirm)
     labelled = documents.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     smallest = labelled.where("shingle_count > 0").groupBy("group").agg(F.min("key").alias("component"))
     joined = labelled.join(smallest, "group", "left")

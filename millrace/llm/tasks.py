@@ -11,13 +11,16 @@ from pyspark.sql.types import StructType
 
 _PACKAGE = Path(__file__).resolve().parent.parent
 _shipped: set[str] = set()
+#: Texts handed to Python at a time.  By default Spark hands over 10,000 rows, however long they are.
+_BATCH_BYTES = 8 << 20
 
 
 def ship_code(spark: SparkSession) -> None:
-    """Let tasks import this library even if the session was started without it.
+    """Let tasks import this library even if the session was started without it, and keep their batches small.
 
     Spark sends the package once per application to every executor, also to those that join later.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
     context = spark.sparkContext
     if context.applicationId in _shipped or not _PACKAGE.is_dir():
         return

@@ -209,6 +209,30 @@ def topic_publish_ordered(spark: SparkSession, tables_dir: str, target=None) ->
     return seq.select("key", "value", "seq")
 
 
+def topic_consume_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every people row as a JSON message, read the whole topic back and compare.
+
+    One row per index with the parsed values, how many source rows and messages have it, and
+    whether both agree in number and in every value (the birth date as ``yyyy-MM-dd`` text).
+    """
+    persons = read_table(spark, tables_dir, "persons")
+    columns = [field.name for field in PEOPLE_SCHEMA.fields]
+    topic = MessageLog(f"{run_dir(spark, 'people_topic_consume_json')}/topic")
+    publish(persons, topic, "people", value=to_message_json())
+    parsed = people_from_messages(read_topic(spark, topic, "people"))
+
+    def by_index(rows: DataFrame, name: str) -> DataFrame:
+        values = F.min(F.struct(*columns)).alias(name)
+        return rows.groupBy(F.col("index").cast("bigint").alias("_index")).agg(values, F.count("*").alias(f"{name}_rows"))
+
+    both = by_index(persons, "source").join(by_index(parsed, "message"), "_index", "full")
+    counts = [F.coalesce(F.col(f"{name}_rows"), F.lit(0)).alias(f"{name}_rows") for name in ("source", "message")]
+    same = F.coalesce(F.col("source_rows") == F.col("message_rows"), F.lit(False))
+    for column in columns:
+        same &= F.col(f"source.{column}").cast("string").eqNullSafe(F.col(f"message.{column}").cast("string"))
+    return both.select(F.col("_index").alias("index"), *[F.col(f"message.{column}") for column in columns[1:]], *counts, same.alias("matches"))
+
+
 def stream_people(spark: SparkSession, tables_dir: str, source=None) -> tuple[DataFrame, str, str]:
     """Stream the people topic into headerless CSV per micro-batch, with console output and
     per-batch row counts; returns (rows written, output folder, counts folder)."""

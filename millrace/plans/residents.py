@@ -20,24 +20,33 @@ class InvalidAgeError(ValueError):
 
 
 def min_age_export(
-    spark: SparkSession, tables_dir: str, min_age: int = 20, out_path: str | None = None, replace: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    min_age: int = 20,
+    out_path: str | None = None,
+    replace: bool = False,
+    strict: bool = False,
+    quarantine_path: str | None = None,
 ) -> DataFrame:
     """Residents aged at least ``min_age``, written as header CSV (to ``out_path``, replacing an
     existing file there only when ``replace``; by default to a new run folder).
 
     Ages are text; a valid age is an optional sign and decimal digits (any script) with
-    optional surrounding white space.  One aggregate over the ``age`` column alone checks
-    every row first: any missing or invalid age fails the job before anything is written.
-    No file is written when no row is kept.
+    optional surrounding white space.  Rows with a missing or invalid age are written as CSV to
+    ``quarantine_path`` (by default beside the export in the run folder).  With ``strict`` one
+    such row fails the job before anything is written.  No file is written for no rows.
     """
-    residents = read_table(spark, tables_dir, "residents")
-    invalid = residents.agg(F.count_if(~is_unicode_integer(F.col("age"))).alias("bad")).first()["bad"]
-    if invalid:
-        raise InvalidAgeError(f"{invalid} resident rows have a missing or invalid age")
+    residents = read_table(spark, tables_dir, "residents").select("name", "age", "city")
+    valid = is_unicode_integer(F.col("age"))
+    if strict:
+        invalid = residents.agg(F.count_if(~valid).alias("bad")).first()["bad"]
+        if invalid:
+            raise InvalidAgeError(f"{invalid} resident rows have a missing or invalid age")
     kept = residents.where(unicode_integer_at_least(F.col("age"), min_age))
-    target = out_path or f"{run_dir(spark, 'residents_min_age_export')}/residents.csv"
-    if not write_csv_unless_empty(kept, target, header=True, replace=replace):
+    out = run_dir(spark, "residents_min_age_export")
+    if not write_csv_unless_empty(kept, out_path or f"{out}/residents.csv", header=True, replace=replace):
         log.info("no resident is %d or older; nothing written", min_age)
+    write_csv_unless_empty(residents.where(~valid), quarantine_path or f"{out}/quarantine.csv", header=True, replace=replace)
     return kept
 
 

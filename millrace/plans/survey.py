@@ -1,5 +1,5 @@
 """Business survey jobs: totals of the safely cast value, top totals, a bound parameter, a
-rewrite to a named table, an in-place replacement, and approximate quantiles.
+rewrite to a named table, an in-place replacement, approximate quantiles, and yearly changes.
 
 The summed value is also a group key: groups are (Variable_name, Year, Value text,
 Variable_code), so each total is the integer value times the number of rows reporting it.
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.casts import strict_long
@@ -121,3 +121,16 @@ def value_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     survey = read_table(spark, tables_dir, "survey_values")
     rows = survey.select("Variable_name", strict_long(F.col("Value")).alias("v"))
     return approx_quantiles(rows, "Variable_name", F.col("v"), {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+def year_on_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per industry, variable and year: the total, the rows without a usable value, and the change
+    in percent from the year before.  A missing year has no stand-in: the change is then NULL."""
+    survey = read_table(spark, tables_dir, "survey_values")
+    keys = ["Industry_code", "Variable_code", "Year"]
+    rows = survey.select(*keys, strict_long(F.col("Value")).alias("v"))
+    yearly = rows.groupBy(*keys).agg(F.sum("v").alias("total"), F.count_if(F.col("v").isNull()).alias("withheld"))
+    before = Window.partitionBy("Industry_code", "Variable_code").orderBy("Year")
+    previous = F.when(F.lag("Year").over(before) == F.col("Year") - 1, F.lag("total").over(before))
+    change = 100 * (F.col("total").cast("double") - F.col("previous_total")) / F.nullif(F.abs("previous_total"), F.lit(0))
+    return yearly.withColumn("previous_total", previous).withColumn("change_pct", change)

@@ -203,7 +203,7 @@ def test_lossless_csv_keeps_empty_text_apart_from_null(spark):
 
 def test_residents_job_fails_on_invalid_ages(spark, sf01):
     with pytest.raises(residents.InvalidAgeError):
-        residents.min_age_export(spark, sf01)
+        residents.min_age_export(spark, sf01, strict=True)
 
 
 def test_residents_export_on_clean_rows(spark, tmp_path):

@@ -9,6 +9,7 @@ one set has.  What remains is decided by intersecting the sorted sets themselves
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ PERCENT = 80
 #: Documents from which the order of shingles is learnt.  It affects only how much is compared.
 ORDER_SAMPLE = 20_000
 _COMMON_SHINGLES = 1_000_000
-_BITMAP_BITS = 2048
+_BITMAP_BITS, _ROUGH_BITS = 2048, 256
 
 
 def shingle_sets(texts: list[str | None], words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -37,7 +38,8 @@ def shingle_sets(texts: list[str | None], words: int = SHINGLE_WORDS) -> Iterato
         for end, length in zip(np.cumsum(lengths), lengths):
             start = end - length
             if length >= words:
-                yield np.unique(rolled[start : end - words + 1])
+                own = np.sort(rolled[start : end - words + 1])
+                yield own[np.diff(own, prepend=~own[:1]) != 0]
             elif length:
                 whole = np.full(1, length, np.uint64)
                 for place in range(start, end):
@@ -58,8 +60,26 @@ def _bitmap(hashes: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _common_shingles(texts: DataFrame, text: str, words: int) -> dict[int, int]:
-    """Shingles that several documents of a sample hold, with the number of those documents."""
+def _tiles(hashes: np.ndarray, percent: int, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The tiles of a set: one per early shingle and size band.  Shingles are ordered by how many of the sample hold them."""
+    size, signed = len(hashes), hashes.view(np.int64)
+    if not size:
+        return signed
+    early = size - -(-size * percent // 100) + 1
+    places = np.searchsorted(known, signed)
+    held = places < len(known)
+    held[held] = known[places[held]] == signed[held]
+    first = hashes[~held][:early]
+    if len(first) < early:
+        order = np.argsort(counts[places[held]], kind="stable")
+        first = np.concatenate([first, hashes[held][order[: early - len(first)]]])
+    # Bands grow by a factor of four; a set near the end of one is listed in the next too.
+    bands = {(size.bit_length() - 1) // 2, ((size * 100 // percent).bit_length() - 1) // 2}
+    return np.concatenate([mix(first + np.uint64(band)) for band in bands]).view(np.int64)
+
+
+def _common_shingles(texts: DataFrame, text: str, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several documents of a sample hold, in order, and the number of those documents."""
     count = texts.count()
     draw = F.pmod(F.xxhash64(F.lit(3), text), F.lit(1_000_000)) < int(1e6 * min(1, ORDER_SAMPLE / max(1, count)))
 
@@ -69,7 +89,8 @@ def _common_shingles(texts: DataFrame, text: str, words: int) -> dict[int, int]:
                 yield pd.DataFrame({"shingle": hashes.view(np.int64)})
 
     found = texts.where(draw).select(text).mapInPandas(spread, "shingle long").groupBy("shingle").count().where("count > 2")
-    return {row["shingle"]: row["count"] for row in found.orderBy(F.desc("count"), "shingle").limit(_COMMON_SHINGLES).collect()}
+    common = found.orderBy(F.desc("count"), "shingle").limit(_COMMON_SHINGLES).toArrow().sort_by("shingle")
+    return common["shingle"].to_numpy(), common["count"].to_numpy()
 
 
 def join_similar(texts: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -84,44 +105,21 @@ def join_similar(texts: DataFrame, *, key: str = "doc_id", text: str = "text", w
     ship_code(texts.sparkSession)
     texts = texts.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [(len(hashes), _node(hashes), _bitmap(hashes)) for hashes in shingle_sets(batch["text"].tolist(), words)]
-            described = pd.DataFrame(sets, columns=["shingle_count", "node", "bits"])
-            yield described.assign(key=batch["key"].to_numpy())
-
-    documents = kept(texts.mapInPandas(describe, "key long, shingle_count long, node long, bits array<long>"))
-    common = _common_shingles(texts, "text", words)
-    ranked = np.array(sorted(common), np.int64)
-    shared = texts.sparkSession.sparkContext.broadcast((ranked, np.array([common[shingle] for shingle in ranked.tolist()], np.int64)))
+    shared = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, "text", words))
 
-    def tile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, counts = shared.value
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
-            tiles, nodes = [], []
+            sets = []
             for hashes in shingle_sets(batch["text"].tolist(), words):
-                size, node = len(hashes), _node(hashes)
-                if not size or node in seen:
-                    continue
+                node = _node(hashes)
+                sets.append((len(hashes), node, _bitmap(hashes), None if node in seen else _tiles(hashes, percent, *shared.value)))
                 seen.add(node)
-                early = size - -(-size * percent // 100) + 1
-                signed = hashes.view(np.int64)
-                places = np.searchsorted(known, signed)
-                held = places < len(known)
-                held[held] = known[places[held]] == signed[held]
-                rarity = np.zeros(size, np.int64)
-                rarity[held] = counts[places[held]]
-                first = hashes[np.lexsort((hashes, rarity))[:early]]
-                # Bands grow by a factor of four; a set near the end of one is listed in the next too.
-                band = (size.bit_length() - 1) // 2
-                for own in {band, ((size * 100 // percent).bit_length() - 1) // 2}:
-                    tiles.append(mix(first + np.uint64(own)).view(np.int64))
-                    nodes.append(np.full(len(first), node))
-            if tiles:
-                yield pd.DataFrame({"tile": np.concatenate(tiles), "node": np.concatenate(nodes)})
-
-    listed = texts.select("text").mapInPandas(tile, "tile long, node long")
+            described = pd.DataFrame(sets, columns=["shingle_count", "node", "bits", "tiles"])
+            yield described.assign(key=batch["key"].to_numpy())
+
+    documents = kept(texts.mapInPandas(describe, "key long, shingle_count long, node long, bits array<long>, tiles array<long>"))
+    listed = documents.select(F.explode("tiles").alias("tile"), "node")
     several = kept(listed.groupBy("tile").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("tile"))
     tiles = kept(listed.join(several, "tile").distinct())
     own = F.struct("key", F.col("shingle_count").alias("size"), "bits")
@@ -136,12 +134,14 @@ def join_similar(texts: DataFrame, *, key: str = "doc_id", text: str = "text", w
     def similar(overlap: Column, left: Column, right: Column) -> Column:
         return 100 * overlap >= percent * (left + right - overlap)
 
-    def possible(left: Column, right: Column) -> Column:
-        differing = differing_bits(left["bits"], right["bits"], _BITMAP_BITS // 64)
+    def possible(left: Column, right: Column, bits: int = _ROUGH_BITS) -> Column:
+        differing = differing_bits(left["bits"], right["bits"], bits // 64)
         most = F.floor((left["size"] + right["size"] - differing) / 2)
         return (100 * F.least(left["size"], right["size"]) >= percent * F.greatest(left["size"], right["size"])) & similar(most, left["size"], right["size"])
 
     def confirm(pairs: DataFrame) -> DataFrame:
+        left, right = firsts.select(F.col("node").alias("a"), F.col("own").alias("l")), firsts.select(F.col("node").alias("b"), F.col("own").alias("r"))
+        pairs = pairs.join(left, "a").join(right, "b").where(possible(F.col("l"), F.col("r"), _BITMAP_BITS)).select("a", "b")
         # Few pairs pass the bitmaps, so only the sets that they name are built and moved.
         pairs = kept(pairs)
         named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -151,7 +151,10 @@ def join_similar(texts: DataFrame, *, key: str = "doc_id", text: str = "text", w
         overlap = F.size(F.array_intersect("l", "r"))
         return pairs.join(left, "a").join(right, "b").where(similar(overlap, F.size("l"), F.size("r"))).select("a", "b")
 
-    groups = similarity_groups(tiles, firsts, possible, confirm)
+    # Rows of tiles are many, so they carry a short bitmap.  Buckets merge by exclusive or, and the bound still holds.
+    folded = [reduce(Column.bitwiseXOR, [F.get("own.bits", F.lit(word)) for word in range(start, _BITMAP_BITS // 64, _ROUGH_BITS // 64)]) for start in range(_ROUGH_BITS // 64)]
+    rough = firsts.select("node", F.struct("own.size", F.array(*folded).alias("bits")).alias("own"))
+    groups = similarity_groups(tiles, rough, possible, confirm)
     labelled = documents.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     smallest = labelled.where("shingle_count > 0").groupBy("group").agg(F.min("key").alias("component"))
     joined = labelled.join(smallest, "group", "left")

@@ -5,6 +5,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,10 +17,11 @@ from millrace.llm.jaccard_join import join_similar
 from millrace.llm.jobs import tokenizer_file
 from millrace.llm.language import fit_languages, identify_languages
 from millrace.llm.language_model import score_texts
-from millrace.llm.line_dedup import drop_repeated_lines, edit_distance
+from millrace.llm.line_dedup import drop_repeated_lines, edit_distance, simhashes
 from millrace.llm.personal_data import disguised_spans, find_personal_data
 from millrace.llm.url_filter import Rule, RuleBook, WordSplitter, split_url
 from millrace.llm.warc import ArchiveError, chunked, read_pages, split_records, unchunked, write_archives
+from millrace.llm.words import MARKS, mix, word_hashes
 
 _SENTENCE = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty"
 #: Made-up texts: odd, empty, repeated and long ones.
@@ -134,3 +136,12 @@ def test_rules_and_words_of_urls():
 
 def test_tokenizer_folder_is_a_parameter():
     assert tokenizer_file("somewhere") == os.path.join("somewhere", "word_bpe_49k.json")
+
+
+def test_line_hashes_equal_counting_every_bit():
+    lines = ["", "a b", " ".join(f"word{i % 700}" for i in range(2000)), "some plain words here", " ".join(["same"] * 600)]
+    for line, found in zip(lines, simhashes(lines)):
+        hashes, _ = word_hashes([line], MARKS, 4)
+        salted = np.stack([mix(hashes + np.uint64(salt)) for salt in range(1, 5)], 1)
+        votes = np.unpackbits(salted.view(np.uint8), axis=1).sum(axis=0, dtype=np.int64)
+        assert (np.unpackbits(found) == (2 * votes > len(hashes))).all()

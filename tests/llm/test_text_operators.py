@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -17,7 +18,7 @@ from millrace.llm.jaccard_join import join_similar
 from millrace.llm.jobs import tokenizer_file
 from millrace.llm.language import fit_languages, identify_languages
 from millrace.llm.language_model import score_texts
-from millrace.llm.line_dedup import drop_repeated_lines, edit_distance, simhashes
+from millrace.llm.line_dedup import drop_repeated_lines, edit_distance, line_words, simhashes
 from millrace.llm.personal_data import disguised_spans, find_personal_data
 from millrace.llm.url_filter import Rule, RuleBook, WordSplitter, split_url
 from millrace.llm.warc import ArchiveError, chunked, read_pages, split_records, unchunked, write_archives
@@ -81,11 +82,33 @@ def test_repeated_lines_keep_one_occurrence(spark):
     line = "the committee published its findings about coastal erosion after seven months of careful measurements along northern beaches"
     rows = [(1, f"{line}\n\nfirst"), (2, f"{line.upper()}!\nsecond"), (3, line.replace("seven", "eight")), (4, None), (5, "second\nsecond")]
     found = _by_id(drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
-    assert [found[key]["text"] for key in (1, 2, 4, 5)] == [rows[0][1], "second", None, ""]
-    assert found[3]["text"] in ("", rows[2][1])  # equal blocks are likely, not certain, for a changed word
+    assert [found[key]["text"] for key in (1, 2, 3, 4, 5)] == [rows[0][1], "second", "", None, ""]
     assert edit_distance([1, 2, 3], [1, 3, 4]) == 2 and edit_distance([], [1]) == 1
 
 
+def test_every_line_edited_by_a_fifth_goes(spark):
+    # Made-up lines of random words, long and short ones, each followed by a copy with a fifth of its words edited.
+    draw = random.Random(5)
+    rows = []
+    for number in range(400):
+        words = [f"{draw.choice('abcdefgh')}{draw.randrange(60)}" + "long" * draw.randrange(2) for _ in range(draw.choice((4, 5, 10, 20, 41, 90)))]
+        edited = [*words, "added"] if len(words) == 4 else list(words)
+        for place in draw.sample(range(len(words)), len(words) // 5):
+            edited[place] = f"new{draw.randrange(900)}"
+        rows += [(2 * number, " ".join(words)), (2 * number + 1, " ".join(edited))]
+    names = [line_words([text])[0].tolist() for _, text in rows]
+    group = list(range(len(rows)))
+    for right in range(len(rows)):
+        for left in range(right):
+            longest = max(len(names[left]), len(names[right]))
+            if group[left] != group[right] and 5 * abs(len(names[left]) - len(names[right])) <= longest and 5 * edit_distance(names[left], names[right]) <= longest:
+                least, other = sorted((group[left], group[right]))
+                group = [least if own == other else own for own in group]
+    found = _by_id(drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[key]["dropped_lines"] for key in range(len(rows))] == [int(own != key) for key, own in enumerate(group)]
+    assert all(found[key]["text"] == "" for key in range(1, len(rows), 2))
+
+
 def test_fingerprints_follow_the_text(texts):
     found = _by_id(add_fingerprint(texts, band_lexicon(texts, commonest=0.9)).withColumn("same", likeness(F.col("fingerprint"), F.col("fingerprint"))))
     assert found[6]["fingerprint"] == found[7]["fingerprint"] == found[8]["fingerprint"] and not any(found[0]["fingerprint"])
@@ -141,7 +164,9 @@ def test_tokenizer_folder_is_a_parameter():
 def test_line_hashes_equal_counting_every_bit():
     lines = ["", "a b", " ".join(f"word{i % 700}" for i in range(2000)), "some plain words here", " ".join(["same"] * 600)]
     for line, found in zip(lines, simhashes(lines)):
-        hashes, _ = word_hashes([line], MARKS, 4)
+        hashes, _ = word_hashes([line], MARKS)
+        earlier = [hashes[:place].tolist().count(own) for place, own in enumerate(hashes.tolist())]
+        hashes += np.array(earlier, np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         salted = np.stack([mix(hashes + np.uint64(salt)) for salt in range(1, 5)], 1)
         votes = np.unpackbits(salted.view(np.uint8), axis=1).sum(axis=0, dtype=np.int64)
         assert (np.unpackbits(found) == (2 * votes > len(hashes))).all()

@@ -135,7 +135,8 @@ def find_personal_data(texts: DataFrame, *, text: str = "text") -> DataFrame:
     """Add ``personal_data`` to every row: an array of kind, start, end (exclusive) and disguised.
 
     Places count characters (code points) of the text.  Entries are sorted by start, then kind in
-    the order of ``KINDS``.  A disguised entry never overlaps a plain one.  A null or empty text has
+    the order of ``KINDS``, then end.  A disguised entry is left out only if a plain one of its kind
+    covers it; a longer one stands beside the plain fragments that it holds.  A null or empty text has
     none.  A column of that name is replaced; rows and other columns stay.
     """
     ship_code(texts.sparkSession)
@@ -146,9 +147,9 @@ def find_personal_data(texts: DataFrame, *, text: str = "text") -> DataFrame:
         if not value:
             return []
         plain = plain_spans(value)
-        hidden = [span for span in disguised_spans(value) if all(span[1] <= own[0] or own[1] <= span[0] for own in plain)]
+        hidden = [span for span in disguised_spans(value) if not any(own[0] <= span[0] and span[1] <= own[1] and own[2] == span[2] for own in plain)]
         found = [(*span, False) for span in plain] + [(*span, True) for span in hidden]
-        found.sort(key=lambda span: (span[0], KINDS.index(span[2])))
+        found.sort(key=lambda span: (span[0], KINDS.index(span[2]), span[1]))
         return [{"kind": kind, "start": start, "end": end, "disguised": disguised} for start, end, kind, disguised in found]
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -136,6 +136,15 @@ def test_personal_data_plain_and_disguised(spark):
     assert disguised_spans("look at example.com and at the dot") == []
 
 
+def test_disguised_addresses_stand_beside_their_plain_fragments(spark):
+    # All addresses are made up for the test; the first has a Cyrillic letter.
+    fragments = {"j\u043ehn@example.com": "hn@example.com", "ann@example.co dot uk": "ann@example.co", "john dot smith@example.com": "smith@example.com"}
+    for row in find_personal_data(spark.createDataFrame([(f"Ask {text}!",) for text in fragments], "text string")).collect():
+        found = {(row["text"][span["start"] : span["end"]], span["disguised"]) for span in row["personal_data"]}
+        whole = row["text"][4:-1]
+        assert found == {(fragments[whole], False), (whole, True)} and len(row["personal_data"]) == 2
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     html = ["é\r\n\r\nWARC/1.1\r\n" * 40, None, "", "é\r\n\r\nWARC/1.1\r\n" * 40, "short", "short", "\r\n\r\n" * 300]
     pages = spark.createDataFrame([(number, None, text) for number, text in enumerate(html)], "page_id long, url string, html string")

@@ -17,7 +17,7 @@ from millrace.llm.language import fit_languages, identify_languages
 from millrace.llm.language_model import score_texts
 from millrace.llm.line_dedup import drop_repeated_lines
 from millrace.llm.personal_data import KINDS, find_personal_data
-from millrace.llm.url_filter import Rule, fit_splitter, fit_url_model, judge_urls
+from millrace.llm.url_filter import Rule, fit_splitter, fit_url_model, judge_urls, visible_text
 from millrace.llm.warc import read_pages, write_archives
 from millrace.session import run_dir
 from millrace.sources.tables import read_table
@@ -101,7 +101,7 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether every page's URL is allowed or blocked, by a rule or else by its words."""
     pages = read_table(spark, tables_dir, "pages")
-    splitter = fit_splitter(pages.select(F.regexp_extract("html", "(?is)<title>(.*?)</title>", 1).alias("text")))
+    splitter = fit_splitter(pages.select(visible_text(F.col("html")).alias("text")))
     urls = pages.select("page_id", "url")
     return judge_urls(urls, URL_RULES, fit_url_model(urls, URL_RULES, splitter)).drop("url")
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.tasks import schema_with, ship_code
@@ -24,6 +24,8 @@ UNWANTED_WORDS = "adult bet bonus casino cheap escort free loan nude pills poker
 #: model to a million entries whatever it is fitted on.
 LEAST_SHARE = 1e-6
 _LONGEST_WORD = 24
+#: What is left open runs to the end of the page.
+_UNSEEN = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|</?[a-z!?][^>]*+(?:>|\z)|&#?[a-z0-9]{1,31};"
 _WORD = re.compile(r"[^\W\d_]+|\d+")
 
 
@@ -130,6 +132,11 @@ def _frequent(tokens: DataFrame, *keys: str) -> list:
     return tokens.groupBy(*keys).agg(F.sum("uses").alias("uses")).where(F.col("uses") >= LEAST_SHARE * total).collect()
 
 
+def visible_text(html: Column) -> Column:
+    """The text of a page, title included, without scripts, styles, comments, tags and character references."""
+    return F.regexp_replace(html, _UNSEEN, " ")
+
+
 def fit_splitter(texts: DataFrame, *, text: str = "text") -> WordSplitter:
     """Learn word frequencies from all texts; unwanted words are known whether or not they occur."""
     words = texts.select(F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")).where(F.length("word").between(1, _LONGEST_WORD))

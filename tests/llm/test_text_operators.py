@@ -15,12 +15,12 @@ from millrace.llm.bpe import encode_texts
 from millrace.llm.contamination import find_passages
 from millrace.llm.fingerprints import add_fingerprint, band_lexicon, likeness
 from millrace.llm.jaccard_join import join_similar
-from millrace.llm.jobs import tokenizer_file
+from millrace.llm.jobs import page_verdicts, tokenizer_file
 from millrace.llm.language import fit_languages, identify_languages
 from millrace.llm.language_model import score_texts
 from millrace.llm.line_dedup import drop_repeated_lines, edit_distance, line_words, simhashes
 from millrace.llm.personal_data import disguised_spans, find_personal_data
-from millrace.llm.url_filter import Rule, RuleBook, WordSplitter, split_url
+from millrace.llm.url_filter import Rule, RuleBook, WordSplitter, split_url, visible_text
 from millrace.llm.warc import ArchiveError, chunked, read_pages, split_records, unchunked, write_archives
 from millrace.llm.words import MARKS, mix, word_hashes
 
@@ -166,6 +166,16 @@ def test_rules_and_words_of_urls():
     assert WordSplitter({"cheap": 5, "pills": 3, "the": 9}).split("cheappills") == ["cheap", "pills"]
 
 
+def test_host_names_are_split_by_the_words_of_whole_pages(spark, tmp_path):
+    # Made-up pages.  Only their bodies hold the words of the host names.
+    html = "<title>Hi</title><style>p {}</style><script>if (a < b) redmice()</script><!-- bluemice --><p class='x'>red cats,<br>blue&nbsp;mice</p>"
+    urls = ["https://redcats.org/", "https://redmice.net/", "https://bluemice.net/"]
+    spark.createDataFrame([(number, url, html) for number, url in enumerate(urls)], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    scores = {row["page_id"]: row["block_score"] for row in page_verdicts(spark, str(tmp_path)).collect()}
+    assert scores[1] < scores[2]  # "red" is known from an allowed host
+    assert spark.range(1).select(visible_text(F.lit(html))).first()[0].split() == ["Hi", "red", "cats,", "blue", "mice"]
+
+
 def test_tokenizer_folder_is_a_parameter():
     assert tokenizer_file("somewhere") == os.path.join("somewhere", "word_bpe_49k.json")
 

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from millrace.llm.bpe import encode_texts
 from millrace.llm.contamination import find_passages
+from millrace.llm.groups import kept
 from millrace.llm.jaccard_join import join_similar
 from millrace.llm.language import fit_languages, identify_languages
 from millrace.llm.language_model import score_texts
 from millrace.llm.line_dedup import drop_repeated_lines
 from millrace.llm.personal_data import KINDS, find_personal_data
+from millrace.llm.ranked_search import search_documents
+from millrace.llm.source_mix import plan_mix
 from millrace.llm.url_filter import Rule, fit_splitter, fit_url_model, judge_urls, visible_text
 from millrace.llm.warc import read_pages, write_archives
 from millrace.session import run_dir
@@ -130,3 +133,42 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", *map(count, KINDS), _hex(written(plain)).alias("base_sha256"), written(F.col("personal_data")).alias("spans"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from every document, where each source has a target."""
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    sizes = kept(read_table(spark, tables_dir, "documents").select("doc_id", "source", words.alias("size")))
+    return plan_mix(sizes, "size").select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+#: The same ranking as ``best_documents``, by scoring every document.
+BEST_DOCUMENTS_SQL = r"""
+WITH terms AS (
+    SELECT doc_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM documents
+), counts AS (SELECT doc_id, term, count(*) AS tf FROM terms GROUP BY ALL),
+lengths AS (SELECT doc_id, count(*) AS n FROM terms GROUP BY ALL),
+totals AS (SELECT count(*) AS documents, sum(n)::BIGINT AS words FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * any_value(documents) + 2)::DOUBLE / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM counts, totals GROUP BY term
+), asked AS (
+    SELECT item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM benchmark
+), repeats AS (SELECT item_id, term, count(*) AS uses FROM asked GROUP BY ALL),
+scores AS (
+    SELECT item_id, doc_id, sum(uses * weight * ((1000000000 * tf) // (1000 * tf + 8 * (25 + (75 * n * documents) // words))))::BIGINT AS score
+    FROM repeats JOIN counts USING (term) JOIN weights USING (term) JOIN lengths USING (doc_id), totals
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

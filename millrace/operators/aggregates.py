@@ -14,11 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def count_rows(df: DataFrame) -> int:
-    """The number of rows (one aggregate job)."""
-    return df.count()
-
-
 def count_by(df: DataFrame, key: Column, name: str, count_col: str = "count") -> DataFrame:
     """Rows per value of a computed key, NULL forming its own group."""
     return df.groupBy(key.alias(name)).agg(F.count(F.lit(1)).alias(count_col))
@@ -41,25 +36,18 @@ def top_k(
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def approx_quantiles(
-    df: DataFrame,
-    key: str,
-    value: Column,
-    quantiles: dict[str, float],
-    accuracy: int = 10_000,
-    count_col: str = "n",
-) -> DataFrame:
-    """Per ``key``: the exact count of non-NULL values and approximate quantiles of them.
+def approx_quantiles(df: DataFrame, key: str, value: Column, quantiles: dict[str, float], size: int = 4096, count_col: str = "n") -> DataFrame:
+    """Per ``key``: the exact count of non-NULL whole numbers and approximate quantiles of them.
 
-    ``percentile_approx`` keeps a mergeable summary per group whose rank error is at most
-    ``1 / accuracy`` of the group size, and returns values that occur in the data.
+    Each task keeps a mergeable KLL sketch per key, which holds about ``size`` of the values themselves,
+    so all returned values occur in the data.  Their ranks are off by about a thousandth of the group.
     """
-    probs = list(quantiles.values())
     agg = df.where(value.isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias(count_col),
-        F.percentile_approx(value, probs, accuracy).alias("_q"),
+        F.kll_sketch_agg_bigint(value, F.lit(size)).alias("_sketch"),
     )
-    return agg.select(key, count_col, *[F.col("_q")[i].alias(name) for i, name in enumerate(quantiles)])
+    found = agg.select(key, count_col, F.kll_sketch_get_quantile_bigint("_sketch", F.array(*map(F.lit, quantiles.values()))).alias("_q"))
+    return found.select(key, count_col, *[F.col("_q")[i].alias(name) for i, name in enumerate(quantiles)])
 
 
 def approx_distinct(df: DataFrame, key: str, value: Column, rows_col: str, distinct_col: str, lg_config_k: int = 16) -> DataFrame:
@@ -69,9 +57,11 @@ def approx_distinct(df: DataFrame, key: str, value: Column, rows_col: str, disti
     error at 16, exact for small counts); only the sketches are shuffled.  A key with no
     non-NULL value gives 0.
     """
+    # Sketches ignore empty values, so every value gets a byte in front.
+    marked = F.concat(F.unhex(F.lit("00")), value.cast("string").cast("binary"))
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias(rows_col),
-        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_config_k)).cast("bigint").alias(distinct_col),
+        F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_config_k)).cast("bigint").alias(distinct_col),
     )
 
 

@@ -11,7 +11,7 @@ struct, which Spark orders field by field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,8 +84,8 @@ def lookup_accounts(snapshot: DataFrame, ids: DataFrame, id_col: str = "id") ->
     return snapshot.join(ids.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull()), "id", "left_semi")
 
 
-def apply_edit_log(snapshot: DataFrame, edits: DataFrame) -> DataFrame:
-    """Apply inserts, updates and deletes in edit order and return the resulting accounts.
+def _effective_changes(snapshot: DataFrame, edits: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All accounts that ever exist, the updates that change one, and each deleted account's delete.
 
     An update or delete changes an account only if the account exists at that moment: after
     its creation (snapshot accounts exist from the start) and before its first delete.
@@ -105,8 +105,61 @@ def apply_edit_log(snapshot: DataFrame, edits: DataFrame) -> DataFrame:
         alive.where(F.col("action") == "update")
         .join(first_delete, "id", "left")
         .where(F.col("_dkey").isNull() | (F.col("_ekey") < F.col("_dkey")))
-        .groupBy("id")
-        .agg(F.max_by(F.struct("name", "email"), F.col("_ekey")).alias("_new"))
     )
+    return accounts, updates, first_delete
+
+
+def apply_edit_log(snapshot: DataFrame, edits: DataFrame) -> DataFrame:
+    """Apply inserts, updates and deletes in edit order and return the resulting accounts."""
+    accounts, updates, first_delete = _effective_changes(snapshot, edits)
+    latest = updates.groupBy("id").agg(F.max_by(F.struct("name", "email"), F.col("_ekey")).alias("_new"))
     remaining = accounts.drop("_ckey").join(first_delete.select("id"), "id", "left_anti")
-    return overlay(remaining, updates)
+    return overlay(remaining, latest)
+
+
+def account_history(snapshot: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every version of every account with the time span in which it was valid.
+
+    ``version`` counts from 1 per account.  A version ends with the next update or the account's
+    delete; ``valid_to`` is NULL while neither follows, so those rows are the accounts that
+    ``apply_edit_log`` leaves.  Versions are numbered within an account's hours, and the hours by
+    a table of their own, so an account with very many edits is spread over tasks.
+    """
+    accounts, updates, first_delete = _effective_changes(snapshot, edits)
+    first = accounts.select("id", "name", "email", F.col("created_at").alias("valid_from"), F.lit(None).cast(_EDIT_ORDER_TYPE).alias("_order"))
+    later = updates.select("id", "name", "email", F.col("_ekey.edited_at").alias("valid_from"), F.col("_ekey").alias("_order"))
+    # Updates may carry times before the snapshot account's creation, so its first version has an hour of its own.
+    hour = F.date_trunc("hour", F.col("_order.edited_at"))
+    versions = first.unionByName(later).withColumn("_hour", hour)
+    in_hour = Window.partitionBy("id", "_hour").orderBy("_order")
+    numbered = versions.withColumns({"_place": F.row_number().over(in_hour), "_next": F.lead("valid_from").over(in_hour)})
+    by_hour = Window.partitionBy("id").orderBy("_hour")
+    hours = versions.groupBy("id", "_hour").agg(F.count("*").alias("_rows"), F.min("_order.edited_at").alias("_from"))
+    hours = hours.select(
+        F.col("id").alias("_id"),
+        F.col("_hour").alias("_own_hour"),
+        (F.sum("_rows").over(by_hour) - F.col("_rows")).alias("_before"),
+        F.lead("_from").over(by_hour).alias("_next_hour"),
+    )
+    placed = numbered.join(hours, (F.col("id") == F.col("_id")) & F.col("_hour").eqNullSafe(F.col("_own_hour"))).join(first_delete, "id", "left")
+    return placed.select(
+        "id",
+        (F.col("_before") + F.col("_place")).cast("int").alias("version"),
+        "name",
+        "email",
+        "valid_from",
+        F.coalesce("_next", "_next_hour", F.col("_dkey.edited_at")).alias("valid_to"),
+    )
+
+
+def merge_fetched(snapshot: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The snapshot with name and email of all fetched accounts replaced, NULLs included, and unknown ones added.
+
+    ``fetched`` has one row per id: ``id, name, email, fetched_at``, the last of which is the creation
+    time of an added account.  Merging the same rows again changes nothing.
+    """
+    known = snapshot.select("id", F.struct("name", "email", "created_at").alias("_old"))
+    both = known.join(fetched.select("id", F.struct("name", "email", "fetched_at").alias("_new")), "id", "full")
+    value = {name: F.when(F.col("_new").isNotNull(), F.col(f"_new.{name}")).otherwise(F.col(f"_old.{name}")) for name in ("name", "email")}
+    created = F.when(F.col("_old").isNotNull(), F.col("_old.created_at")).otherwise(F.col("_new.fetched_at"))
+    return both.select("id", value["name"].alias("name"), value["email"].alias("email"), created.alias("created_at"))

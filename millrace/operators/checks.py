@@ -1,17 +1,17 @@
 """Data tests over a model: each returns its failing rows, and a summary row per test.
 
-A test passes when it returns no rows.  Counting failures for several tests is one
-aggregate pass with ``count_if`` per test, not one job per test.
+A test passes when it returns no rows.  One pass over a model marks each row with the tests that it
+fails; those rows can be stored, and the summary counts them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def not_null_failures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -52,58 +52,43 @@ class Check:
     failing: Column | None = None
 
 
-SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("model", T.StringType()),
-        T.StructField("test", T.StringType()),
-        T.StructField("column", T.StringType()),
-        T.StructField("failures", T.LongType()),
-        T.StructField("passed", T.BooleanType()),
-    ]
-)
+def failing_rows(frame: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The model's rows that fail any of its checks, with ``failed_tests``, such as ``unique(id)``."""
+    marks, marked = [], frame
+    for place, check in enumerate(checks):
+        if check.kind == "unique":
+            repeated = unique_failures(frame, check.column).select(F.col(check.column).alias(f"_repeated{place}"))
+            marked = marked.join(repeated, F.col(check.column) == F.col(f"_repeated{place}"), "left")
+            failing = F.col(f"_repeated{place}").isNotNull()
+        else:
+            failing = F.col(check.column).isNull() if check.kind == "not_null" else check.failing
+        marks.append(F.when(failing, F.lit(f"{check.kind}({check.column})")))
+    return marked.select(*frame.columns, F.array_compact(F.array(*marks)).alias("failed_tests")).where(F.size("failed_tests") > 0)
 
 
-def summarize(spark: SparkSession, models: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def summarize(spark: SparkSession, models: dict[str, DataFrame], checks: Sequence[Check], failures_dir: str | None = None) -> DataFrame:
     """One row per check with its failure count and verdict.
 
-    Row-level tests of a model are counted together in one aggregate; a uniqueness test is one
-    grouped aggregate over the column.
+    A uniqueness test counts repeated values, the others count rows.  With ``failures_dir`` the failing
+    rows of each model are stored as ``<model>.parquet`` in that folder (see ``failing_rows``).
     """
     parts: list[DataFrame] = []
     for model, frame in models.items():
-        row_checks = [c for c in checks if c.model == model and c.kind != "unique"]
-        if row_checks:
-            counts = frame.agg(
-                *[
-                    F.count_if(F.col(c.column).isNull() if c.kind == "not_null" else c.failing).alias(f"_c{i}")
-                    for i, c in enumerate(row_checks)
-                ]
-            )
-            stacked = counts.select(
-                F.explode(
-                    F.array(
-                        *[
-                            F.struct(
-                                F.lit(c.model).alias("model"),
-                                F.lit(c.kind).alias("test"),
-                                F.lit(c.column).alias("column"),
-                                F.col(f"_c{i}").cast("bigint").alias("failures"),
-                            )
-                            for i, c in enumerate(row_checks)
-                        ]
-                    )
-                ).alias("r")
-            ).select("r.*")
-            parts.append(stacked)
-        for c in checks:
-            if c.model == model and c.kind == "unique":
-                dup = unique_failures(frame, c.column).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-                parts.append(
-                    dup.select(
-                        F.lit(c.model).alias("model"), F.lit("unique").alias("test"), F.lit(c.column).alias("column"), "failures"
-                    )
-                )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result.withColumn("passed", F.col("failures") == 0)
+        own = [check for check in checks if check.model == model]
+        if not own:
+            continue
+        failing = failing_rows(frame, own)
+        if failures_dir:
+            failing.write.parquet(f"{failures_dir}/{model}.parquet")
+            failing = spark.read.schema(failing.schema).parquet(f"{failures_dir}/{model}.parquet")
+        counts = []
+        for place, check in enumerate(own):
+            failed = F.array_contains("failed_tests", f"{check.kind}({check.column})")
+            count = F.count_distinct(F.when(failed, F.col(check.column))) if check.kind == "unique" else F.count_if(failed)
+            counts.append(count.alias(f"_{place}"))
+        rows = [
+            F.struct(F.lit(check.model).alias("model"), F.lit(check.kind).alias("test"), F.lit(check.column).alias("column"), F.col(f"_{place}").alias("failures"))
+            for place, check in enumerate(own)
+        ]
+        parts.append(failing.agg(*counts).select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)

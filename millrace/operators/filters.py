@@ -15,29 +15,11 @@ def at_least(df: DataFrame, column: str, bound: int) -> DataFrame:
     return df.where(F.col(column).cast("bigint") >= F.lit(bound))
 
 
-def equals_and_above(df: DataFrame, column: str, value, measure: Column, bound) -> DataFrame:
-    """Rows where ``column`` equals ``value`` exactly (case-sensitive) and ``measure > bound``."""
-    return df.where((F.col(column) == F.lit(value)) & (measure > F.lit(bound)))
-
-
-def not_null(df: DataFrame, *columns: str) -> DataFrame:
-    """Rows where none of ``columns`` is NULL."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
 def starts_with(df: DataFrame, column: str, prefix: str) -> DataFrame:
     """Rows whose ``column`` starts with ``prefix`` (case-sensitive; pushed to Parquet scans)."""
     return df.where(F.col(column).startswith(prefix))
 
 
-def lookup(df: DataFrame, key: str, value) -> DataFrame:
-    """The rows whose ``key`` equals ``value``; none when it is absent."""
-    return df.where(F.col(key) == F.lit(value))
-
-
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name, keeping duplicates; a column missing on one side is NULL."""
     result = frames[0]

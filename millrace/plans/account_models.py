@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from millrace.session import run_database, run_dir
 from millrace.sinks.tables import quote_name
 from millrace.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 MATERIALIZED = {"accounts": "table", "identified_accounts": "view"}
 
 
@@ -27,7 +31,8 @@ def model_chain(spark: SparkSession, tables_dir: str, database: str | None = Non
     """Publish both models in ``database`` (by default a new one) and run their data tests.
 
     Models that the database already holds are replaced.  One row per model and test; a failed
-    test is reported and does not stop the job.
+    test is reported and does not stop the job.  The rows that fail are stored in the run folder, one
+    table per model, which the log names.
     """
     out = run_dir(spark, "user_model_chain")
     database = database or run_database(spark, "user_model_chain", f"{out}/db")
@@ -38,6 +43,7 @@ def model_chain(spark: SparkSession, tables_dir: str, database: str | None = Non
             spark, f"{database}.identified_accounts", f"SELECT id, name, email FROM {quote_name(table)} WHERE id IS NOT NULL"
         ),
     }
-    tests = checks.summarize(spark, models, [checks.Check(model, kind, "id") for model in models for kind in ("not_null", "unique")])
+    tests = checks.summarize(spark, models, [checks.Check(model, kind, "id") for model in models for kind in ("not_null", "unique")], f"{out}/failures")
+    log.info("rows that fail the tests of the account models are in %s", f"{out}/failures")
     accounts, identified = (models[model].agg(F.count("*").alias("rows")).withColumns({"model": F.lit(model), "materialized": F.lit(kind)}) for model, kind in MATERIALIZED.items())
     return tests.join(accounts.unionByName(identified), "model").select("model", "materialized", "test", "column", "rows", "failures", "passed")

@@ -8,7 +8,6 @@ date, filter men over 30, count ages, and publish the rows to files, tables and
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +17,11 @@ from millrace.functions.ages import DEFAULT_AS_OF, age_by_calendar, age_by_month
 from millrace.functions.text import json_integer, json_text, json_value, utf8_text
 from millrace.operators.aggregates import count_by
 from millrace.operators.ids import with_positions
-from millrace.session import run_database, run_dir
+from millrace.session import checkpoint_root, run_dir
 from millrace.sinks.files import read_csv, write_csv, write_parquet
-from millrace.sinks.tables import replace_table
+from millrace.sinks.tables import create_namespace, replace_table
 from millrace.sinks.topics import publish
+from millrace.sinks.versions import next_version, publish_version
 from millrace.sources.csv import read_csv_text
 from millrace.sources.tables import read_table
 from millrace.sources.topics import MessageLog, read_topic, read_topic_stream
@@ -107,23 +107,24 @@ def age_formula_mismatch(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
     return rows.where(F.col("date_of_birth").isNotNull() & (F.col("age_months") != F.col("age_years")))
 
 
-def batch_etl(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Publish every enriched people row as Parquet, as CSV, and as a replaced table.
+def batch_etl(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, output: str | None = None, table: str = "millrace_people.people") -> DataFrame:
+    """Publish every enriched people row as Parquet, as CSV, and as a table, replacing the previous output.
 
-    The enriched rows are written once, sorted by index, as Parquet; the CSV and the table are
-    produced from that Parquet, so the source is scanned and the ages computed only once.
-    Returns the table's rows; the loaded row count is logged.
+    ``output`` is a folder of versions (see ``sinks.versions``), by default one of this job's own in the
+    shared folder.  The Parquet and CSV files of a run form one version.  It is published, and ``table``
+    pointed at it, only once all of it is written, so a failed run leaves the previous output as it was.
+    The rows are computed once and all outputs made from them.  Returns the table's rows; their number is logged.
     """
-    out = run_dir(spark, "people_batch_etl")
-    rows = people(spark, tables_dir, as_of).orderBy("index")
-    write_parquet(rows, f"{out}/people.parquet")
-    stored = spark.read.parquet(f"{out}/people.parquet")
-    write_csv(stored, f"{out}/people.csv", header=True)
-    loaded = read_csv(spark, f"{out}/people.csv", stored.schema, header=True, keep_empty_strings=True)
-    db = run_database(spark, "people_batch_etl", f"{out}/db")
-    count = replace_table(spark, f"{db}.people", loaded, f"{out}/db/people-{_stamp()}")
-    log.info("people_batch_etl loaded %d rows", count)
-    return spark.table(f"{db}.people").orderBy("index")
+    output = output or f"{checkpoint_root(spark)}/millrace/people_batch_etl"
+    version = next_version(spark, output)
+    write_parquet(people(spark, tables_dir, as_of).orderBy("index"), f"{version}/people.parquet")
+    stored = spark.read.parquet(f"{version}/people.parquet")
+    write_csv(stored, f"{version}/people.csv", header=True)
+    loaded = read_csv(spark, f"{version}/people.csv", stored.schema, header=True, keep_empty_strings=True)
+    create_namespace(spark, table.rpartition(".")[0], f"{output}/db")
+    count = replace_table(spark, table, loaded, f"{version}/table", lambda: publish_version(spark, version))
+    log.info("people_batch_etl loaded %d rows into %s", count, version)
+    return spark.table(table).orderBy("index")
 
 
 def typed_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,6 +256,3 @@ def stream_batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, _, counts = stream_people(spark, tables_dir)
     return read_batch_counts(spark, counts)
 
-
-def _stamp() -> str:
-    return uuid.uuid4().hex[:8]

@@ -9,6 +9,7 @@ the summary has one row per test.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from millrace.sinks.tables import create_text_table, quote_name
 from millrace.sources.jdbc import read_jdbc
 from millrace.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 TEXT_TABLE_COLUMNS = ["index", "user_id", "first_name", "last_name", "email", "phone", "date_of_birth", "job_title", "sex"]
 MODEL_COLUMNS = TEXT_TABLE_COLUMNS[:-1]
 
@@ -53,10 +56,9 @@ def calculate_age_sql(table: str, as_of=DEFAULT_AS_OF) -> str:
         as_of = _dt.date.fromisoformat(as_of)
     cols = ", ".join(f"`{c}`" for c in MODEL_COLUMNS)
     return (
-        "WITH raw_data AS (SELECT * FROM " + quote_name(table) + ") "
         f"SELECT {cols}, CAST(timestampdiff(YEAR, "
         "CASE WHEN date_of_birth RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' THEN try_to_date(date_of_birth, 'yyyy-MM-dd') END, "
-        f"DATE'{as_of.isoformat()}') AS INT) AS age FROM raw_data"
+        f"DATE'{as_of.isoformat()}') AS INT) AS age FROM {quote_name(table)}"
     )
 
 
@@ -128,6 +130,7 @@ def models_and_tests(
 ) -> DataFrame:
     """Load, publish both models, and summarise the six data tests.
 
+    The rows that fail a test are stored in the run folder, one table per model, which the log names.
     By default the text table is a catalog table; with ``jdbc_url`` it is a relational table
     loaded and read over JDBC.
     """
@@ -144,4 +147,6 @@ def models_and_tests(
         checks.Check("calculate_age", "not_null", "age"),
         checks.Check("calculate_age", "age_check", "age", checks.outside_range(F.col("age"), 0, 120)),
     ]
-    return checks.summarize(spark, models, tests)
+    failures = f"{run_dir(spark, 'people_models_and_tests')}/failures"
+    log.info("rows that fail the tests of the people models are in %s", failures)
+    return checks.summarize(spark, models, tests, failures)

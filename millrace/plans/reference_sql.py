@@ -52,6 +52,12 @@ REFERENCE_QUERIES = {
     "survey_top_totals_rewrite": "survey_top_totals_rewrite",
     "schema_compat_audit": "schema_compat_audit",
     "schema_compat_transitive": "schema_compat_transitive",
+    "kv_latest_table": "kv_latest_by_key",
+    "events_with_accounts": "events_with_accounts",
+    "user_api_sync": "user_api_sync",
+    "user_history_build": "user_history",
+    "users_avro_evolution": "users_with_defaults",
+    "orders_csv_autodetect_load": "orders_loaded",
 }
 
 

@@ -7,12 +7,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from millrace.functions.text import json_integer, json_value
 from millrace.operators import changes
 from millrace.session import run_database, run_dir
-from millrace.sinks.files import write_csv, write_json_lines
+from millrace.sinks.files import write_csv, write_json_lines, write_parquet
 from millrace.sinks.tables import register_table, replace_table
 from millrace.sources.tables import read_table, table_path
 
@@ -79,15 +78,15 @@ def list_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.select(F.get_json_object("value", "$.id").cast("bigint").alias("id"), F.col("value").alias("json"))
 
 
-def api_user_rows(responses: DataFrame) -> DataFrame:
-    """One row per object in the JSON array bodies of successful responses.
+def api_user_rows(responses: DataFrame, *keep: str) -> DataFrame:
+    """One row per object in the JSON array bodies of successful responses, with the response's columns in ``keep``.
 
     Bodies that are NULL, truncated, not JSON, not arrays or empty give no rows; ``id`` is
     kept only when it is a JSON integer.
     """
     ok = responses.where(F.col("http_status") == 200)
     items = F.try_variant_get(json_value(F.col("body")), "$", "array<variant>")
-    elements = ok.select("response_id", F.posexplode(items).alias("pos", "e"))
+    elements = ok.select("response_id", *keep, F.posexplode(items).alias("pos", "e"))
     objects = elements.where(F.try_variant_get("e", "$", "map<string,variant>").isNotNull())
     return objects.select(
         "response_id",
@@ -95,6 +94,7 @@ def api_user_rows(responses: DataFrame) -> DataFrame:
         json_integer(F.col("e"), "$.id").alias("id"),
         F.try_variant_get("e", "$.name", "string").alias("name"),
         F.try_variant_get("e", "$.email", "string").alias("email"),
+        *keep,
     )
 
 
@@ -106,12 +106,43 @@ def api_users_to_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
-API_USER_SCHEMA = T.StructType(
-    [
-        T.StructField("response_id", T.LongType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("email", T.StringType()),
-    ]
-)
+def history_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every account, with the time span in which it was valid."""
+    return changes.account_history(*_inputs(spark, tables_dir))
+
+
+def last_fetched(responses: DataFrame) -> DataFrame:
+    """Per account id what the last response holding it says: ``id, name, email, fetched_at``.
+
+    Later responses win, then later places in the list.  Entries without a whole number as id are left out.
+    """
+    users = api_user_rows(responses, "fetched_at").where(F.col("id").isNotNull())
+    order = F.struct("fetched_at", "response_id", "position")
+    return users.groupBy("id").agg(F.max_by(F.struct("name", "email", "fetched_at"), order).alias("_last")).select("id", "_last.*")
+
+
+def failed_fetches(responses: DataFrame) -> DataFrame:
+    """Responses without a readable list of accounts, and why: another status, or a body that isn't a JSON array."""
+    readable = F.coalesce(F.schema_of_variant(json_value(F.col("body"))).startswith("ARRAY"), F.lit(False))
+    reason = F.when(F.col("http_status").eqNullSafe(200), F.when(~readable, "unreadable body")).otherwise("status")
+    return responses.select("response_id", "fetched_at", "url", "http_status", reason.alias("reason")).where("reason IS NOT NULL")
+
+
+def sync_accounts(spark: SparkSession, table: str, responses: DataFrame, out: str) -> None:
+    """Bring the stored accounts of ``table`` up to date, and write the failed fetches to ``out``.
+
+    The new snapshot is staged and swapped in, so a failure keeps the previous one.
+    """
+    write_parquet(failed_fetches(responses), f"{out}/failed_fetches.parquet")
+    snapshot = spark.table(table).select(*ACCOUNT_COLUMNS)
+    count = replace_table(spark, table, changes.merge_fetched(snapshot, last_fetched(responses)), f"{out}/accounts.parquet")
+    log.info("the accounts table has %d rows after the sync", count)
+
+
+def api_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the stored account snapshot up to date from the landed API responses; returns the stored rows."""
+    out = run_dir(spark, "user_api_sync")
+    table = f"{run_database(spark, 'user_api_sync', f'{out}/db')}.app_users"
+    register_table(spark, table, table_path(tables_dir, "app_users"))
+    sync_accounts(spark, table, read_table(spark, tables_dir, "api_responses"), out)
+    return spark.table(table)

@@ -8,8 +8,9 @@ gives back exactly what was written.  Every sink writes a folder of part files,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 CSV_DIALECT = {
     "sep": ",",
@@ -33,6 +34,18 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errori
     (df.write.mode(mode).options(**CSV_DIALECT).option("header", str(header).lower()).csv(path))
 
 
+def exact_text(df: DataFrame) -> DataFrame:
+    """All columns as text that keeps every digit; times keep their microseconds, and instants their offset from UTC."""
+
+    def written(column: StructField) -> Column:
+        value = F.col(f"`{column.name}`")
+        if column.dataType.typeName() == "timestamp":
+            value = F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
+        return value.cast("string").alias(column.name)
+
+    return df.select(*[written(column) for column in df.schema.fields])
+
+
 def append_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Add ``df`` as new part files to the CSV folder at ``path``.
 

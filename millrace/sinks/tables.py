@@ -8,6 +8,9 @@ table at a time is assumed.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,29 +55,43 @@ def create_text_table(spark: SparkSession, table: str, columns: list[str], path:
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({cols}) USING parquet LOCATION '{path}'")
 
 
-def replace_table(spark: SparkSession, table: str, df: DataFrame, staging_path: str) -> int:
+def replace_table(spark: SparkSession, table: str, df: DataFrame, staging_path: str, before_switch: Callable[[], None] | None = None) -> int:
     """Replace the rows and schema of ``table`` with ``df``; return the number of rows loaded.
 
     ``df`` may read ``table`` itself.  Its rows are written to ``staging_path`` (which must not
-    exist); only then is the table re-pointed there, so a failure at any point before keeps the
-    old table whole.
+    exist), then ``before_switch`` is called; only then is the table re-pointed there, so a failure
+    at any point before keeps the old table whole.
     """
     seen = Observation(f"replace_{abs(hash((table, staging_path)))}")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(staging_path)
-    staged_schema = spark.read.parquet(staging_path).schema
-    target = quote_name(table)
-    if table_exists(spark, table):
-        if spark.table(table).schema == staged_schema:
-            spark.sql(f"ALTER TABLE {target} SET LOCATION '{staging_path}'")
-        else:
-            spark.sql(f"DROP TABLE {target}")
-            spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{staging_path}'")
-        spark.sql(f"REFRESH TABLE {target}")
-    else:
-        spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{staging_path}'")
+    if before_switch:
+        before_switch()
+    _point_table(spark, table, staging_path)
     return int(seen.get["rows"])
 
 
+def _point_table(spark: SparkSession, table: str, path: str) -> None:
+    """Let ``table`` hold the files at ``path``, whether or not it exists and has the same columns."""
+    if not table_exists(spark, table):
+        register_table(spark, table, path)
+    elif spark.table(table).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {quote_name(table)} SET LOCATION '{path}'")
+    else:
+        # The catalog can't change columns and files at once, so the new table takes over the old one's name.
+        database, dot, name = table.rpartition(".")
+        own = uuid.uuid4().hex[:8]
+        fresh, old = (f"{database}{dot}{name}_{role}_{own}" for role in ("new", "old"))
+        register_table(spark, fresh, path)
+        spark.sql(f"ALTER TABLE {quote_name(table)} RENAME TO {quote_name(old)}")
+        try:
+            spark.sql(f"ALTER TABLE {quote_name(fresh)} RENAME TO {quote_name(table)}")
+        except Exception:
+            spark.sql(f"ALTER TABLE {quote_name(old)} RENAME TO {quote_name(table)}")
+            raise
+        spark.sql(f"DROP TABLE {quote_name(old)}")
+    spark.sql(f"REFRESH TABLE {quote_name(table)}")
+
+
 def register_table(spark: SparkSession, table: str, path: str) -> None:
     """Declare an external Parquet table over existing files (the files are never modified)."""
     spark.sql(f"CREATE TABLE {quote_name(table)} USING parquet LOCATION '{path}'")

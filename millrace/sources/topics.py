@@ -16,6 +16,10 @@ from pyspark.sql import types as T
 
 from millrace.session import is_file
 
+# What a micro-batch reads at most.
+BATCH_OFFSETS = 50_000_000
+BATCH_BYTES = 16 << 30
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -73,18 +77,19 @@ def read_topic_stream(
 ) -> DataFrame:
     """``topic`` of ``source`` as a streaming DataFrame (all topics when ``topic`` is None).
 
-    ``max_per_trigger`` bounds each micro-batch: offsets for Kafka, files for a message log.
+    ``max_per_trigger`` bounds each micro-batch: offsets for Kafka, files for a message log.  Without
+    it a batch takes ``BATCH_OFFSETS`` offsets, or files of ``BATCH_BYTES`` together (at least one).
     """
     if isinstance(source, KafkaCluster):
         reader = spark.readStream.format("kafka").options(**source.reader_options())
         reader = reader.option("subscribe" if topic else "subscribePattern", topic or ".*")
         reader = reader.option("startingOffsets", starting_offsets)
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
-        return reader.load()
+        return reader.option("maxOffsetsPerTrigger", max_per_trigger or BATCH_OFFSETS).load()
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     folder, name_glob = _stream_folder(spark, source.path)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)

@@ -18,15 +18,23 @@ from millrace.sinks.files import CSV_DIALECT, write_csv
 
 log = logging.getLogger(__name__)
 
+_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BATCH_COUNT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("rows", T.LongType())])
 
 
-def run_until_caught_up(stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int], None], name: str | None = None) -> list[dict]:
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let the session's stateful streams keep their state in RocksDB instead of the executors' memory."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", _DISK_STATE)
+
+
+def run_until_caught_up(
+    stream: DataFrame, checkpoint: str, batch_fn: Callable[[DataFrame, int], None], name: str | None = None, output_mode: str = "append"
+) -> list[dict]:
     """Process everything available now in micro-batches through ``batch_fn``, then stop.
 
     Returns the progress reports of the batches run (row counts and durations per batch).
     """
-    writer = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()
@@ -85,7 +93,7 @@ def dedup_stream(stream: DataFrame, keys: list[str], watermark: tuple[str, str]
     """Drop repeated deliveries of the same key.
 
     Without ``watermark`` every key seen is kept in the state store (exact, state grows with
-    the number of distinct keys; use the RocksDB state store).  With ``(column, delay)`` only
+    the number of distinct keys; see ``keep_state_on_disk``).  With ``(column, delay)`` only
     copies within ``delay`` of each other are matched and old keys are evicted.
     """
     if watermark is None:

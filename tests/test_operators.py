@@ -260,7 +260,7 @@ def test_csv_readers(spark):
     text = read_csv_text(spark, f"{out}/t.csv").collect()
     assert [tuple(r) for r in text] == [("0012", "2016.10", "1")] * 2
     inferred = read_csv_inferred(spark, f"{out}/t.csv")
-    assert dict(inferred.dtypes) == {"code": "int", "period": "double", "n": "int"}
+    assert dict(inferred.dtypes) == {"code": "string", "period": "double", "n": "bigint"}
 
 
 def test_table_model_and_a_model_built_on_it(spark, sf01):

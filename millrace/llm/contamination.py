@@ -32,7 +32,8 @@ _WORD = regex.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 def normalise(text: str | None) -> str:
     """The words of a text, each between single spaces; one character per UTF-8 byte."""
-    words = (text or "").encode("utf-8", "surrogatepass").translate(_PLAIN).split()
+    words = (text or "").encode("utf-8", "surrogatepass").translate(_PLAIN).split(b" ")
+    words = [word for word in words if word]
     return f" {b' '.join(words).decode('latin-1')} " if words else ""
 
 
@@ -42,7 +43,8 @@ class PassageFinder:
     def __init__(self, items: Iterable[tuple[str, str]], window: int = WINDOW_WORDS):
         owners: dict[str, set[str]] = defaultdict(set)
         for item, text in items:
-            words = normalise(text).split()
+            # Other bytes than the space may count as white space once they stand for characters.
+            words = normalise(text).split(" ")[1:-1]
             for start in range(max(1, len(words) - window + 1) if words else 0):
                 owners[f" {' '.join(words[start : start + window])} "].add(item)
         self.automaton = ahocorasick.Automaton()

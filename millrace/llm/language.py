@@ -54,20 +54,26 @@ def trigram_frequencies(texts: Sequence[str | None]) -> np.ndarray:
     return rows
 
 
-def _fit_machine(rows: np.ndarray, signs: np.ndarray, cost: float = 10.0, rounds: int = 15) -> np.ndarray:
-    """Weights of a linear support vector machine (squared hinge loss), by dual coordinate descent."""
-    rows = np.hstack([rows, np.ones((len(rows), 1), np.float32)])
-    weights, duals = np.zeros(rows.shape[1], np.float32), np.zeros(len(rows))
-    scale = (rows**2).sum(1) + 0.5 / cost
+def _fit_machine(rows: np.ndarray, places: np.ndarray, signs: np.ndarray, cost: float = 10.0, rounds: int = 15) -> np.ndarray:
+    """Weights of a linear support vector machine (squared hinge loss), by dual coordinate descent.
+
+    It learns from the rows at ``places``; the last weight is the constant.
+    """
+    weights, duals = np.zeros(rows.shape[1], np.float32), np.zeros(len(places))
+    constant = 0.0
+    scale = np.array([rows[place] @ rows[place] for place in places]) + 1 + 0.5 / cost
     order = np.random.default_rng(5)
     for _ in range(rounds):
-        for i in order.permutation(len(rows)):
-            gradient = signs[i] * (rows[i] @ weights) - 1 + duals[i] * 0.5 / cost
+        for i in order.permutation(len(places)):
+            row = rows[places[i]]
+            gradient = signs[i] * (row @ weights + constant) - 1 + duals[i] * 0.5 / cost
             dual = max(0.0, duals[i] - gradient / scale[i])
             if dual != duals[i]:
-                weights += np.float32((dual - duals[i]) * signs[i]) * rows[i]
+                change = (dual - duals[i]) * signs[i]
+                weights += np.float32(change) * row
+                constant += change
                 duals[i] = dual
-    return weights
+    return np.append(weights, np.float32(constant))
 
 
 @dataclass
@@ -78,12 +84,13 @@ class PairwiseChoice:
     machines: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray) -> PairwiseChoice:
+    def fit(cls, rows: np.ndarray, places: np.ndarray, labels: np.ndarray) -> PairwiseChoice:
+        """Learn from the rows at ``places``, which have these labels."""
         names = sorted(set(labels.tolist()))
         machines = []
         for first, second in combinations(names, 2):
             own = (labels == first) | (labels == second)
-            machines.append(_fit_machine(rows[own], np.where(labels[own] == first, 1.0, -1.0)))
+            machines.append(_fit_machine(rows, places[own], np.where(labels[own] == first, 1.0, -1.0)))
         return cls(names, np.array(machines, np.float32).reshape(len(machines), rows.shape[1] + 1))
 
     def choose(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +116,8 @@ class LanguageModel:
     def fit(cls, rows: np.ndarray, languages: np.ndarray, families: Mapping[str, str] = FAMILIES) -> LanguageModel:
         family_of = {language: family for family, members in families.items() for language in members.split()}
         kinds = np.array([family_of.get(language, language) for language in languages], object)
-        return cls(PairwiseChoice.fit(rows, kinds), {kind: PairwiseChoice.fit(rows[kinds == kind], languages[kinds == kind]) for kind in set(kinds.tolist())})
+        every = np.arange(len(rows))
+        return cls(PairwiseChoice.fit(rows, every, kinds), {kind: PairwiseChoice.fit(rows, every[kinds == kind], languages[kinds == kind]) for kind in set(kinds.tolist())})
 
     def predict(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row of trigram frequencies the language and a confidence between 0 and 1."""
@@ -147,10 +155,16 @@ def fit_languages(labelled: DataFrame, key: str | Column, *, text: str = "text",
             rows = trigram_frequencies([*batch["text"], *middles]).astype(np.float16)
             yield pd.DataFrame({"language": [*batch["language"]] * 2, "frequencies": [row.tobytes() for row in rows]})
 
-    sample = drawn.mapInPandas(featurise, "language string, frequencies binary").orderBy("language", "frequencies").collect()
-    rows = np.array([np.frombuffer(row["frequencies"], np.float16) for row in sample], np.float32).reshape(-1, _BUCKETS)
+    sample = drawn.mapInPandas(featurise, "language string, frequencies binary").orderBy("language", "frequencies").toArrow()
+    rows = np.empty((len(sample), _BUCKETS), np.float32)
+    for place, row in enumerate(sample["frequencies"]):
+        rows[place] = np.frombuffer(row.as_buffer(), np.float16)
+    languages = np.array(sample["language"].to_pylist(), object)
+    del sample
     filled = rows.any(1)
-    return LanguageModel.fit(rows[filled], np.array([row["language"] for row in sample], object)[filled]) if filled.any() else None
+    if not filled.all():
+        rows, languages = rows[filled], languages[filled]
+    return LanguageModel.fit(rows, languages) if len(rows) else None
 
 
 def identify_languages(texts: DataFrame, model: LanguageModel | None, *, text: str = "text") -> DataFrame:

@@ -1,18 +1,22 @@
 """Connected groups of a similarity graph too large to list all its links.
 
-Candidates come as rows of (tile, node): any two nodes that may be linked share a tile.  A tile may
-hold a third of all nodes, so its pairs are never listed outright.  First each member is compared
-with one member of its tile only; where copies abound, this joins nearly all of them.  Then nodes of
-one tile that still belong to different groups are compared with each other.  No link between groups
-is lost, because two nodes are passed over only once a path joins them.
+Two nodes that may be linked share a tile.  Most tiles hold a few nodes, so their pairs are listed outright.
+The members of a crowded tile are first compared with two of them only; where copies abound, this joins
+nearly all.  Members that still belong to different groups are then compared in blocks of bounded size,
+which tasks share out.  No link between groups is lost, because two nodes are passed over only once a
+path joins them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from functools import reduce
 from operator import add
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,32 +54,136 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return ties.unionByName(ties.select(F.col("group").alias("node"), "group").distinct())
 
 
-def similarity_groups(tiles: DataFrame, features: DataFrame, possible: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+#: Members of a tile whose pairs are all listed, members of a larger tile compared at a time, and rows a task gets at a time.
+_FEW, _BLOCK, _SHARE = 16, 1024, 16_384
+#: Entries of tiles that are packed at a time, and characters of text for which there is one bucket of tiles.
+_PACKED, _BUCKET_CHARACTERS = 1_000_000, 8_000_000
+
+Listing = Callable[[Iterator[pd.DataFrame]], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]
+
+
+def shared_tiles(texts: DataFrame, listing: Listing, percent: int, text: str = "text") -> DataFrame:
+    """What tiles with several nodes hold: pairs ``a < b`` of tiles with few, else rows of ``tile`` and ``a``.
+
+    ``listing`` gives the tiles (unsigned), nodes and sizes of a task's rows.  Pairs whose smaller size is
+    below ``percent`` of the larger are left out.  Entries cross the network packed into one array for
+    each bucket of tiles, 13 bytes each.
+    """
+    buckets = max(1, (texts.agg(F.sum(F.length(text))).first()[0] or 0) // _BUCKET_CHARACTERS)
+    # A little wider than the limit, so that rounding never puts compatible sizes two steps apart.
+    base = math.log(100 / min(percent, 99)) * 1.001
+
+    def packed(held: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        tiles, nodes, sizes = (np.concatenate(part) for part in zip(*held))
+        own = (tiles % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(own, kind="stable")
+        places = np.flatnonzero(np.diff(own[order], prepend=-1))
+        parts = [(tiles // np.uint64(buckets)).astype(np.uint32), nodes, np.minimum(255, np.log(np.maximum(1, sizes)) / base).astype(np.uint8)]
+        cut = [[part.tobytes() for part in np.split(column[order], places[1:])] for column in parts]
+        return pd.DataFrame({"bucket": own[order][places], "tiles": cut[0], "nodes": cut[1], "sizes": cut[2]})
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, count = [], 0
+        for entry in listing(batches):
+            held.append(entry)
+            count += len(entry[0])
+            if count >= _PACKED:
+                yield packed(held)
+                held, count = [], 0
+        if count:
+            yield packed(held)
+
+    def pair(rows: pa.Table) -> pa.Table:
+        tiles, nodes, sizes = (np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in (("tiles", np.uint32), ("nodes", np.int64), ("sizes", np.uint8)))
+        bucket = rows["bucket"][0].as_py()
+        order = np.lexsort((nodes, tiles))
+        tiles, nodes, sizes = tiles[order], nodes[order], sizes[order].astype(np.int16)
+        fresh = (np.diff(tiles.astype(np.int64), prepend=-1) != 0) | (np.diff(nodes, prepend=0) != 0)
+        tiles, nodes, sizes = tiles[fresh], nodes[fresh], sizes[fresh]
+        starts = np.flatnonzero(np.diff(tiles.astype(np.int64), prepend=-1))
+        members = np.repeat(np.diff(starts, append=len(tiles)), np.diff(starts, append=len(tiles)))
+        few, left, right = members <= _FEW, [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for step in range(1, _FEW):
+            # Sizes are rounded down on a scale with steps of about the limit, so compatible ones are next to each other at most.
+            alike = np.flatnonzero(few[step:] & (tiles[step:] == tiles[:-step]) & (np.abs(sizes[step:] - sizes[:-step]) <= 1))
+            left.append(nodes[alike])
+            right.append(nodes[alike + step])
+        crowd = np.flatnonzero(~few)
+        left, right, none = np.concatenate(left), np.concatenate(right), np.zeros(len(crowd), np.int64)
+        named = tiles[crowd].astype(np.int64) * buckets + bucket
+        return pa.table({
+            "tile": pa.array(np.concatenate([np.zeros(len(left), np.int64), named]), mask=np.arange(len(left) + len(crowd)) < len(left)),
+            "a": pa.array(np.concatenate([left, nodes[crowd]])),
+            "b": pa.array(np.concatenate([right, none]), mask=np.arange(len(left) + len(crowd)) >= len(left)),
+        })
+
+    listed = texts.mapInPandas(pack, "bucket int, tiles binary, nodes binary, sizes binary")
+    return kept(listed.repartition(int(buckets), "bucket").groupBy("bucket").applyInArrow(pair, "tile long, a long, b long"))
+
+
+def _block_pairs(members: DataFrame, possible: Callable) -> DataFrame:
+    """Pairs of members of one tile that are in different groups and may be linked.
+
+    A large tile is cut into parts, and each two parts are compared by one task.
+    """
+    parts = members.groupBy("tile").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    rows = members.join(parts, "tile").withColumn("part", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    rows = rows.select("tile", "node", "group", "size", "bits", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    rows = kept(rows)
+    shares = max(1, rows.count() // _SHARE)
+
+    def compare(table: pa.Table) -> pa.Table:
+        tile, node, group, size, part, low, high = (table[name].to_numpy() for name in ("tile", "node", "group", "size", "part", "low", "high"))
+        bits = table["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(tile), -1)
+        order = np.lexsort((high, low, tile))
+        ends = np.flatnonzero((np.diff(tile[order]) != 0) | (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0)) + 1
+        found = [(np.zeros(0, np.int64),) * 2]
+        for own in np.split(order, ends):
+            across = low[own[0]] != high[own[0]]
+            for start in range(0, len(own), 256):
+                some = own[start : start + 256]
+                apart = (node[some][:, None] < node[own]) & (group[some][:, None] != group[own])
+                if across:
+                    apart &= part[some][:, None] != part[own]
+                apart &= possible(size[some][:, None], size[own], 0)
+                left, right = np.nonzero(apart)
+                for first in range(0, len(left), 50_000):
+                    l, r = some[left[first : first + 50_000]], own[right[first : first + 50_000]]
+                    able = possible(size[l], size[r], np.bitwise_count(bits[l] ^ bits[r]).sum(1, dtype=np.int64))
+                    found.append((node[l[able]], node[r[able]]))
+        a, b = (np.concatenate(column) for column in zip(*found))
+        return pa.table({"a": a, "b": b})
+
+    dealt = rows.withColumn("share", F.pmod(F.xxhash64("tile", "low", "high"), F.lit(shares)))
+    return dealt.repartition(shares, "share").groupBy("share").applyInArrow(compare, "a long, b long").distinct()
+
+
+def similarity_groups(tiles: DataFrame, features: DataFrame, possible: Callable, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Groups of nodes joined by confirmed links; nodes without any link are left out.
 
-    ``tiles`` has columns tile and node.  ``features`` has one row per node of any tile with more
-    than one node: node and ``own``, what ``possible`` needs to rule out most pairs.  ``confirm``
-    gets pairs of nodes (a < b) and keeps those that are links.
+    ``tiles`` comes from ``shared_tiles``.  ``features`` has one row per node: node, size, and bits, an array
+    of longs.  ``possible`` says whether two sizes and the number of differing bits allow a link; it gets
+    columns or arrays.  ``confirm`` gets pairs of nodes (a < b) and keeps those that are links.
     """
-    members, tried, links = tiles, None, None
-    for centre in (F.min, F.max):
-        centres = members.groupBy("tile").agg(centre("node").alias("centre"))
-        pairs = members.join(centres, "tile").where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = kept(pairs)
-        left, right = features.select(F.col("node").alias("a"), F.col("own").alias("l")), features.select(F.col("node").alias("b"), F.col("own").alias("r"))
-        found = confirm(pairs.join(left, "a").join(right, "b").where(possible(F.col("l"), F.col("r"))).select("a", "b"))
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        links = kept(found if links is None else links.unionByName(found))
-        groups = kept(connected_groups(links))
-        labelled = members.select("tile", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-        apart = labelled.groupBy("tile").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("tile")
-        members = kept(labelled.join(apart, "tile"))
-    sides = members.join(features, "node")
-    left, right = (sides.select("tile", *(F.col(name).alias(f"{name}_{side}") for name in ("node", "group", "own"))) for side in "lr")
-    differ = (F.col("node_l") < F.col("node_r")) & (F.col("group_l") != F.col("group_r"))
-    pairs = left.join(right, (left["tile"] == right["tile"]) & differ & possible(F.col("own_l"), F.col("own_r")))
-    pairs = pairs.select(F.col("node_l").alias("a"), F.col("node_r").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
-    more = kept(confirm(pairs))
-    return groups if more.isEmpty() else connected_groups(links.unionByName(more))
+    crowded = tiles.where("tile IS NOT NULL").select("tile", F.col("a").alias("node"))
+    centres = crowded.groupBy("tile").agg(F.array_distinct(F.array(F.min("node"), F.max("node"))).alias("centres"))
+    central = crowded.join(centres, "tile").select("node", F.explode("centres").alias("centre")).where("node <> centre")
+    central = central.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+    pairs = tiles.where("tile IS NULL").select("a", "b").unionByName(central).distinct()
+    left, right = (features.select(F.col("node").alias(side), F.struct("size", "bits").alias(f"of_{side}")) for side in "ab")
+    words = len(features.first()["bits"]) if not features.isEmpty() else 0
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        differing = differing_bits(F.col("of_a.bits"), F.col("of_b.bits"), words) if words else F.lit(0)
+        return pairs.join(left, "a").join(right, "b").where(possible(F.col("of_a.size"), F.col("of_b.size"), differing)).select("a", "b")
+
+    links = kept(confirm(kept(alike(pairs))))
+    groups = kept(connected_groups(links))
+    labelled = crowded.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    apart = labelled.groupBy("tile").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("tile")
+    members = labelled.join(apart, "tile").join(features.select("node", "size", "bits"), "node")
+    more = kept(_block_pairs(members, possible))
+    if more.isEmpty():
+        return groups
+    return connected_groups(links.unionByName(kept(confirm(more))))

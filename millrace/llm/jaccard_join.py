@@ -9,14 +9,14 @@ one set has.  What remains is decided by intersecting the sorted sets themselves
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.groups import differing_bits, kept, similarity_groups
+from millrace.llm.groups import kept, shared_tiles, similarity_groups
 from millrace.llm.tasks import ship_code
 from millrace.llm.words import mix, slices, word_hashes
 
@@ -25,7 +25,7 @@ PERCENT = 80
 #: Documents from which the order of shingles is learnt.  It affects only how much is compared.
 ORDER_SAMPLE = 20_000
 _COMMON_SHINGLES = 1_000_000
-_BITMAP_BITS, _ROUGH_BITS = 2048, 256
+_BITMAP_BITS = 2048
 
 
 def shingle_sets(texts: list[str | None], words: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -33,7 +33,7 @@ def shingle_sets(texts: list[str | None], words: int = SHINGLE_WORDS) -> Iterato
     for part in slices(texts):
         hashes, lengths = word_hashes(texts[part])
         rolled = np.zeros(len(hashes), np.uint64)
-        for step in range(words):
+        for step in range(min(words, len(hashes))):
             rolled[: len(hashes) - step] = mix(rolled[: len(hashes) - step] * np.uint64(31) + hashes[step:])
         for end, length in zip(np.cumsum(lengths), lengths):
             start = end - length
@@ -99,63 +99,58 @@ def join_similar(texts: DataFrame, *, key: str = "doc_id", text: str = "text", w
     Two documents are linked if their shingle sets, of ``words`` words each in which A-Z count as
     a-z, share at least ``percent`` percent of their union.  A group is all that links connect.  A
     document without words (null, empty or white space) is its own group.  Keys are whole numbers;
-    rows that repeat a key with the same text come out as often.  Every link counts, up to
-    collisions of 64-bit hashes.
+    rows that repeat a key with the same text come out as often.  A row without a key links others like any
+    row, but its own null never names a group that has a key.  Every link counts, up to collisions of 64-bit hashes.
     """
     ship_code(texts.sparkSession)
-    texts = texts.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-
+    # Rows are told apart by their text's hash, since keys may be null or repeat.
+    texts = texts.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("source"))
     shared = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts, "text", words))
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [(len(own), _node(own), _bitmap(own)) for own in shingle_sets(batch["text"].to_pylist(), words)]
+            places = np.arange(len(sets) + 1, dtype=np.int32) * (_BITMAP_BITS // 64)
+            bits = pa.ListArray.from_arrays(places, np.concatenate([np.zeros(0, np.int64), *(own for _, _, own in sets)]))
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["source"], *(pa.array([own[part] for own in sets], pa.int64()) for part in (0, 1)), bits], ["key", "source", "size", "node", "bits"])
+
+    def listing(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         seen: set[int] = set()
         for batch in batches:
-            sets = []
-            for hashes in shingle_sets(batch["text"].tolist(), words):
-                node = _node(hashes)
-                sets.append((len(hashes), node, _bitmap(hashes), None if node in seen else _tiles(hashes, percent, *shared.value)))
-                seen.add(node)
-            described = pd.DataFrame(sets, columns=["shingle_count", "node", "bits", "tiles"])
-            yield described.assign(key=batch["key"].to_numpy())
-
-    documents = kept(texts.mapInPandas(describe, "key long, shingle_count long, node long, bits array<long>, tiles array<long>"))
-    listed = documents.select(F.explode("tiles").alias("tile"), "node")
-    several = kept(listed.groupBy("tile").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("tile"))
-    tiles = kept(listed.join(several, "tile").distinct())
-    own = F.struct("key", F.col("shingle_count").alias("size"), "bits")
-    firsts = kept(documents.groupBy("node").agg(F.min(own).alias("own")).join(tiles.select("node").distinct(), "node"))
+            for own in shingle_sets(batch["text"].tolist(), words):
+                node = _node(own)
+                if node not in seen:
+                    seen.add(node)
+                    tiles = _tiles(own, percent, *shared.value).view(np.uint64)
+                    yield tiles, np.full(len(tiles), node), np.full(len(tiles), len(own))
+
+    documents = kept(texts.mapInArrow(describe, "key long, source long, size long, node long, bits array<long>"))
+    tiles = shared_tiles(texts.select("text"), listing, percent)
+    nodes = tiles.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    first = F.min(F.struct("source", "key", "size", "bits")).alias("first")
+    features = kept(documents.join(nodes, "node", "left_semi").groupBy("node").agg(first).select("node", "first.*"))
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            # A key that repeats with another text brings that text along, which isn't the one wanted.
-            sets = [(node, own.view(np.int64)) for node, own in zip(batch["node"], shingle_sets(batch["text"].tolist(), words)) if node == _node(own)]
+            sets = [(_node(own), own.view(np.int64)) for own in shingle_sets(batch["text"].tolist(), words)]
             yield pd.DataFrame(sets, columns=["node", "shingles"])
 
-    def similar(overlap: Column, left: Column, right: Column) -> Column:
-        return 100 * overlap >= percent * (left + right - overlap)
-
-    def possible(left: Column, right: Column, bits: int = _ROUGH_BITS) -> Column:
-        differing = differing_bits(left["bits"], right["bits"], bits // 64)
-        most = F.floor((left["size"] + right["size"] - differing) / 2)
-        return (100 * F.least(left["size"], right["size"]) >= percent * F.greatest(left["size"], right["size"])) & similar(most, left["size"], right["size"])
+    def possible(left, right, differing):
+        """Whether sets of these sizes, whose bitmaps differ in so many bits, may be similar enough."""
+        return (100 * left >= percent * right) & (100 * right >= percent * left) & (100 * (left + right - differing) >= percent * (left + right + differing))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        left, right = firsts.select(F.col("node").alias("a"), F.col("own").alias("l")), firsts.select(F.col("node").alias("b"), F.col("own").alias("r"))
-        pairs = pairs.join(left, "a").join(right, "b").where(possible(F.col("l"), F.col("r"), _BITMAP_BITS)).select("a", "b")
         # Few pairs pass the bitmaps, so only the sets that they name are built and moved.
-        pairs = kept(pairs)
         named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        named = kept(firsts.select("node", "own.key").join(named, "node"))
-        sets = kept(texts.join(named, "key").select("node", "text").mapInPandas(collect, "node long, shingles array<long>"))
+        named = kept(features.select("node", "source", F.col("key").alias("own")).join(named, "node").select("source", "own"))
+        chosen = texts.join(named, "source").where(F.col("key").eqNullSafe(F.col("own"))).select("text")
+        sets = kept(chosen.mapInPandas(collect, "node long, shingles array<long>").dropDuplicates(["node"]))
         left, right = sets.select(F.col("node").alias("a"), F.col("shingles").alias("l")), sets.select(F.col("node").alias("b"), F.col("shingles").alias("r"))
         overlap = F.size(F.array_intersect("l", "r"))
-        return pairs.join(left, "a").join(right, "b").where(similar(overlap, F.size("l"), F.size("r"))).select("a", "b")
-
-    # Rows of tiles are many, so they carry a short bitmap.  Buckets merge by exclusive or, and the bound still holds.
-    folded = [reduce(Column.bitwiseXOR, [F.get("own.bits", F.lit(word)) for word in range(start, _BITMAP_BITS // 64, _ROUGH_BITS // 64)]) for start in range(_ROUGH_BITS // 64)]
-    rough = firsts.select("node", F.struct("own.size", F.array(*folded).alias("bits")).alias("own"))
-    groups = similarity_groups(tiles, rough, possible, confirm)
-    labelled = documents.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    smallest = labelled.where("shingle_count > 0").groupBy("group").agg(F.min("key").alias("component"))
+        return pairs.join(left, "a").join(right, "b").where(100 * overlap >= percent * (F.size("l") + F.size("r") - overlap)).select("a", "b")
+
+    groups = similarity_groups(tiles, features.select("node", "size", "bits"), possible, confirm)
+    labelled = documents.select("key", "size", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    smallest = labelled.where("size > 0").groupBy("group").agg(F.min("key").alias("component"))
     joined = labelled.join(smallest, "group", "left")
-    return joined.select(F.col("key").alias(key), "shingle_count", F.when(F.col("shingle_count") > 0, F.col("component")).otherwise(F.col("key")).alias("component"))
+    return joined.select(F.col("key").alias(key), F.col("size").alias("shingle_count"), F.when(F.col("size") > 0, F.col("component")).otherwise(F.col("key")).alias("component"))

@@ -15,7 +15,7 @@ from millrace.llm.bpe import encode_texts
 from millrace.llm.contamination import find_passages
 from millrace.llm.fingerprints import add_fingerprint, band_lexicon, likeness
 from millrace.llm.jaccard_join import join_similar
-from millrace.llm.jobs import page_verdicts, tokenizer_file
+from millrace.llm.jobs import archived_pages, page_verdicts, tokenizer_file
 from millrace.llm.language import fit_languages, identify_languages
 from millrace.llm.language_model import score_texts
 from millrace.llm.line_dedup import drop_repeated_lines, edit_distance, line_words, simhashes
@@ -189,3 +189,12 @@ def test_line_hashes_equal_counting_every_bit():
         salted = np.stack([mix(hashes + np.uint64(salt)) for salt in range(1, 5)], 1)
         votes = np.unpackbits(salted.view(np.uint8), axis=1).sum(axis=0, dtype=np.int64)
         assert (np.unpackbits(found) == (2 * votes > len(hashes))).all()
+
+
+def test_pages_with_negative_ids_are_revisited(spark, tmp_path):
+    # Made-up pages; the first two have the same payload.
+    pages = [(-5, "u", "same " * 40), (7, "u", "same " * 40), (8, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {row["page_id"]: row for row in archived_pages(spark, str(tmp_path)).collect()}
+    assert (found[7]["record_type"], found[7]["refers_to"], found[7]["payload_bytes"]) == ("revisit", -5, 200)
+    assert found[7]["payload_digest"] == found[-5]["payload_digest"] and found[8]["payload_bytes"] == 0

@@ -65,6 +65,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(named[2] != "none", named[2]).cast("long").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"), F.col("type").alias("record_type"), F.regexp_extract("refers_to", r"(-?\d+)>", 1).alias("refers"),
     ).withColumn("refers_to", F.when(F.col("refers") != "", F.col("refers").cast("long"))).drop("refers")
+    # Sizes and digests are small, and storing them saves reading the archives again for each use.
+    pages = kept(pages)
     revisits = pages.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to")
     # A revisit has the payload of the page that it refers to.
     held = pages.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").where("refers_to IS NOT NULL")

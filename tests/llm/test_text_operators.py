@@ -71,6 +71,26 @@ def test_scores_equal_counting_by_hand(texts):
         assert row["word_score"] == pytest.approx(sum(map(math.log10, chances))) and row["score"] == pytest.approx(sum(map(math.log10, better)))
 
 
+@pytest.mark.parametrize("order", [1, 3])
+def test_longer_and_shorter_histories_score_as_counting_by_hand(spark, order):
+    """The last text is read in several pieces, which must not change its score."""
+    rows = [(number, " ".join("abcdefg"[number * place * place % 7] for place in range(size))) for number, size in enumerate((0, 1, 2, 9, 40, 1500))]
+    scored = _by_id(score_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", F.col("doc_id") != 3, order=order, strength=2.0))
+    tokens = [["<", *text.split(), ">"] for _, text in rows]
+    learnt = [own for number, own in enumerate(tokens) if number != 3]
+    counts = Counter(tuple(own[end - size:end]) for own in learnt for size in range(1, order + 1) for end in range(size, len(own) + 1))
+    words = {gram: uses for gram, uses in counts.items() if len(gram) == 1 and gram != ("<",)}
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 1) / (sum(words.values()) + len(words) + 1)
+        return (counts[gram] + 2 * chance(gram[1:])) / (counts[gram[:-1]] + 2)
+
+    for number, own in enumerate(tokens):
+        by_hand = sum(math.log10(chance(tuple(own[max(0, end - order):end]))) for end in range(2, len(own) + 1))
+        assert scored[number]["score"] == pytest.approx(by_hand)
+
+
 def test_near_copies_form_groups(texts):
     found = {number: (row["shingle_count"], row["component"]) for number, row in _by_id(join_similar(texts)).items()}
     assert found[0] == (0, 0) and found[2] == (0, 2) and found[3] == (1, 3)

@@ -204,8 +204,8 @@ def metrics_by_hour(spark: SparkSession, tables_dir: str, source=None, out: str
     return read_stored(spark, f"{out}/table", HOURLY_SCHEMA).drop("batch")
 
 
-def add_accounts(events: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Event messages with the fields of their payload and of the account it names.
+def event_fields(events: DataFrame) -> DataFrame:
+    """Event messages with the fields of their payload.
 
     ``readable`` is false where the value isn't valid UTF-8 or not one JSON object; those rows keep the
     raw ``value`` and have no other fields.
@@ -213,13 +213,17 @@ def add_accounts(events: DataFrame, accounts: DataFrame) -> DataFrame:
     valid = F.coalesce(is_valid_utf8_bytes(F.col("value")), F.lit(False))
     parsed = events.withColumn("_v", F.when(valid, json_value(F.col("value").cast("string"))))
     readable = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-    fields = parsed.select("partition", "offset", F.col("timestamp").alias("event_time"), "value", "_v", readable.alias("readable")).select(
+    return parsed.select("partition", "offset", F.col("timestamp").alias("event_time"), "value", "_v", readable.alias("readable")).select(
         "partition", "offset", "event_time", "value", "readable",
         *[F.when(F.col("readable"), json_integer(F.col("_v"), f"$.{name}")).alias(name) for name in ("event_id", "user_id")],
         F.when(F.col("readable"), json_text(F.col("_v"), "$.event_type")).alias("event_type"),
     )
+
+
+def add_accounts(events: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Event messages with their fields (see ``event_fields``) and those of the account they name."""
     named = accounts.select(F.col("id").alias("user_id"), "name", "email", F.lit(True).alias("known"))
-    joined = fields.join(named, "user_id", "left")
+    joined = event_fields(events).join(named, "user_id", "left")
     known = F.when(F.col("readable"), F.coalesce("known", F.lit(False))).alias("known")
     columns = ["partition", "offset", "event_time", "event_id", "user_id", "event_type", "name", "email"]
     return joined.select(*columns, known, F.when(~F.col("readable"), F.col("value")).alias("value"), "readable")

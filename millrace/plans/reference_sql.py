@@ -58,6 +58,10 @@ REFERENCE_QUERIES = {
     "user_history_build": "user_history",
     "users_avro_evolution": "users_with_defaults",
     "orders_csv_autodetect_load": "orders_loaded",
+    "corpus_keywords": "corpus_keywords",
+    "events_daily_activity": "events_daily_activity",
+    "events_point_in_time": "events_point_in_time",
+    "series_seasonal_adjust": "series_seasonal_adjust",
 }
 
 

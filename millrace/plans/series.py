@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.casts import decimal_number
@@ -114,3 +114,32 @@ def magnitude_range_partition(spark: SparkSession, tables_dir: str, start: int =
     bucketed = series.withColumn("bucket", range_bucket(F.col("Magnitude"), start, end, step))
     partitioned_copy(bucketed, f"{db}.series_by_magnitude", f"{out}/db/series_by_magnitude", ["bucket"])
     return spark.table(f"{db}.series_by_magnitude")
+
+
+def seasonal_adjust(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend, seasonal effect and adjusted value of every quarter of the actual (unadjusted) series.
+
+    The trend is the centred average over a year; a month's effect is its mean distance from the trend,
+    less the mean of all four effects.  Values that lack a neighbour or an effect are NULL.  All
+    windows share one shuffle by series.
+    """
+    cleaned = clean(read_table(spark, tables_dir, "series_obs").select("Series_reference", "UNITS", "Period", "Data_value", "Series_title_1"))
+    quarterly = F.col("Period").rlike(r"\A[0-9]{4}\.(03|06|09|12)\z") & (F.col("Series_title_1") == "Actual")
+    finite = F.abs("Data_value") < F.lit(float("inf"))
+    values = cleaned.where(quarterly & finite).groupBy("Series_reference", "UNITS", "Period").agg(F.avg("Data_value").alias("value"))
+    month = F.substring("Period", 6, 2).cast("int")
+    dated = values.withColumn("_month", month).withColumn("_quarter", F.substring("Period", 1, 4).cast("int") * 4 + (month / 3).cast("int"))
+    series = Window.partitionBy("Series_reference", "UNITS")
+
+    def at(quarters: int):
+        return F.max("value").over(series.orderBy("_quarter").rangeBetween(quarters, quarters))
+
+    trend = (at(-2) / 2 + at(-1) + F.col("value") + at(1) + at(2) / 2) / 4
+    trended = dated.withColumn("trend", trend).withColumn("_off", F.col("value") - F.col("trend"))
+    effects = {number: F.avg(F.when(F.col("_month") == number, F.col("_off"))).over(series) for number in (3, 6, 9, 12)}
+    known = trended.withColumns({f"_effect{number}": effect for number, effect in effects.items()})
+    own = F.coalesce(*[F.when(F.col("_month") == number, F.col(f"_effect{number}")) for number in effects])
+    seasonal = own - sum((F.col(f"_effect{number}") for number in effects), F.lit(0.0)) / 4
+    return known.withColumn("seasonal", seasonal).select(
+        "Series_reference", "UNITS", "Period", "value", "trend", "seasonal", (F.col("value") - F.col("seasonal")).alias("adjusted")
+    )

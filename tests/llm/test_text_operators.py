@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from millrace.llm import tasks
 from millrace.llm.bpe import encode_texts
 from millrace.llm.contamination import find_passages
 from millrace.llm.fingerprints import add_fingerprint, band_lexicon, likeness
@@ -218,3 +219,13 @@ def test_pages_with_negative_ids_are_revisited(spark, tmp_path):
     found = {row["page_id"]: row for row in archived_pages(spark, str(tmp_path)).collect()}
     assert (found[7]["record_type"], found[7]["refers_to"], found[7]["payload_bytes"]) == ("revisit", -5, 200)
     assert found[7]["payload_digest"] == found[-5]["payload_digest"] and found[8]["payload_bytes"] == 0
+
+
+def test_a_worker_keeps_one_thing_at_a_time():
+    made = []
+    for name in ("first", "first", "second", "first"):
+        tasks.hold(name, lambda: made.append(name))
+    assert made == ["first", "second", "first"]
+    tasks.let_go()
+    tasks.hold("first", lambda: made.append("again"))
+    assert made[-1] == "again"

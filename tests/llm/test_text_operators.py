@@ -19,7 +19,7 @@ from millrace.llm.jaccard_join import join_similar
 from millrace.llm.jobs import archived_pages, page_verdicts, tokenizer_file
 from millrace.llm.language import fit_languages, identify_languages
 from millrace.llm.language_model import score_texts
-from millrace.llm.line_dedup import drop_repeated_lines, edit_distance, line_words, simhashes
+from millrace.llm.line_dedup import drop_repeated_lines, edit_distance, line_words, simhashes, word_bitmaps
 from millrace.llm.personal_data import disguised_spans, find_personal_data
 from millrace.llm.url_filter import Rule, RuleBook, WordSplitter, split_url, visible_text
 from millrace.llm.warc import ArchiveError, chunked, read_pages, split_records, unchunked, write_archives
@@ -221,6 +221,21 @@ def test_pages_with_negative_ids_are_revisited(spark, tmp_path):
     assert found[7]["payload_digest"] == found[-5]["payload_digest"] and found[8]["payload_bytes"] == 0
 
 
+def test_word_bitmaps_bound_the_edit_distance():
+    draw = random.Random(4)
+    lines = [[draw.randrange(1 << 60) for _ in range(size)] for size in (5, 20, 90)]
+    for line in lines:
+        for edits in range(1, 6):
+            other = list(line)
+            for _ in range(edits):
+                place = draw.randrange(len(other))
+                other[place : place + draw.randrange(2)] = [draw.randrange(1 << 60)]
+            found = word_bitmaps(np.array(line + other, np.uint64), np.array([len(line), len(other)]))
+            assert np.bitwise_count(found[0] ^ found[1]).sum() <= 2 * edit_distance(line, other) - abs(len(line) - len(other))
+    unlike = word_bitmaps(np.array(lines[1] + lines[2][:20], np.uint64), np.array([20, 20]))
+    assert np.bitwise_count(unlike[0] ^ unlike[1]).sum() > 2 * 4
+
+
 def test_a_worker_keeps_one_thing_at_a_time():
     made = []
     for name in ("first", "first", "second", "first"):

@@ -62,6 +62,8 @@ def test_a_second_run_replaces_the_people_output(spark, sf001, tmp_path, monkeyp
 
 
 def test_a_table_can_change_its_columns(spark, tmp_path):
+    # Views that other tests registered stay in their own session.
+    spark = spark.newSession()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS changing LOCATION '{tmp_path}/db'")
     replace_table(spark, "changing.rows", spark.range(3), f"{tmp_path}/one")
     replace_table(spark, "changing.rows", spark.table("changing.rows").selectExpr("id", "id * 2 AS twice"), f"{tmp_path}/two")

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -18,7 +19,7 @@ from millrace.llm.fingerprints import add_fingerprint, band_lexicon, likeness
 from millrace.llm.jaccard_join import join_similar
 from millrace.llm.jobs import archived_pages, page_verdicts, tokenizer_file
 from millrace.llm.language import fit_languages, identify_languages
-from millrace.llm.language_model import score_texts
+from millrace.llm.language_model import score_texts, score_tokens
 from millrace.llm.line_dedup import drop_repeated_lines, edit_distance, line_words, simhashes, word_bitmaps
 from millrace.llm.personal_data import disguised_spans, find_personal_data
 from millrace.llm.url_filter import Rule, RuleBook, WordSplitter, split_url, visible_text
@@ -92,6 +93,21 @@ def test_longer_and_shorter_histories_score_as_counting_by_hand(spark, order):
         assert scored[number]["score"] == pytest.approx(by_hand)
 
 
+def test_scoring_many_texts_takes_little_memory():
+    """The automaton is built for some texts at a time, which changes no score."""
+    lengths = np.full(3000, 100)
+    tokens = mix(np.random.default_rng(3).integers(0, 50_000, lengths.sum()).astype(np.uint64))
+    grams = [np.unique(tokens), np.unique(mix(np.append(np.uint64(0), tokens[:-1]) * np.uint64(0x9E3779B97F4A7C15) + tokens))]
+    counts = [(keys, 1 + np.arange(len(keys)) % 3) for keys in grams]
+    whole = score_tokens(tokens, lengths, counts, 1000, 50_000, 2, 100.0, part_tokens=1_000_000)
+    tracemalloc.start()
+    parts = score_tokens(tokens, lengths, counts, 1000, 50_000, 2, 100.0, part_tokens=20_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(np.array_equal(own, other) for own, other in zip(parts, whole)) and len(parts[0]) == len(lengths)
+    assert peak < 4 * tokens.nbytes
+
+
 def test_near_copies_form_groups(texts):
     found = {number: (row["shingle_count"], row["component"]) for number, row in _by_id(join_similar(texts)).items()}
     assert found[0] == (0, 0) and found[2] == (0, 2) and found[3] == (1, 3)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from millrace.llm import tasks
-from millrace.llm.bpe import encode_texts
+from millrace.llm.bpe import BytePairCoder, encode_texts
 from millrace.llm.contamination import find_passages
 from millrace.llm.fingerprints import add_fingerprint, band_lexicon, likeness
 from millrace.llm.jaccard_join import join_similar
@@ -252,6 +252,14 @@ def test_word_bitmaps_bound_the_edit_distance():
     assert np.bitwise_count(unlike[0] ^ unlike[1]).sum() > 2 * 4
 
 
+def test_the_ids_of_a_word_are_kept_once():
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        coder = BytePairCoder(file.read())
+    coder.encode("one two, One")
+    kept = [text for own in vars(coder).values() if isinstance(own, dict) for text, ids in own.items() if isinstance(text, str) and isinstance(ids, tuple)]
+    assert sorted(kept) == [",", "One", "one", "two", "two,"]
+
+
 def test_a_worker_keeps_one_thing_at_a_time():
     made = []
     for name in ("first", "first", "second", "first"):
